@@ -236,3 +236,76 @@ def latest_lists(spark: SparkSession, path: str, key: str = "uid") -> DataFrame:
     lists = spark.read.parquet(path)
     newest = lists.groupBy(key).agg(F.max("batch").alias("batch"))
     return lists.join(newest, [key, "batch"]).drop("batch")
+
+
+def rating_partials(ratings: DataFrame) -> DataFrame:
+    """``mid, count, total``: per-movie partial sums that add across sources."""
+    return ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("count"),
+                                      F.sum("score").alias("total"))
+
+
+def genre_leaderboard_feed(messages: DataFrame, movies: DataFrame, ratings: DataFrame, out: str,
+                           k: int = 10, once: bool = True) -> StreamingQuery:
+    """Keep GenresTopMovies current with the feed.
+
+    The stored ratings are reduced once to per-movie partial sums and the
+    catalog to its genre membership (written under ``out``).  The stream keeps
+    running partial sums of distinct accepted messages per movie; after every
+    batch those are added to the stored partials and the leaderboards are
+    recomputed from per-movie rows only, never from raw ratings.
+    """
+    from cinemetric.operators.ranking import nest_recs, top_k
+    from cinemetric.operators.statistics import genre_membership
+    spark = messages.sparkSession
+    rating_partials(ratings).write.mode("overwrite").parquet(f"{out}/base_partials")
+    genre_membership(movies).write.mode("overwrite").parquet(f"{out}/membership")
+    live = rating_partials(distinct_ratings(messages))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        base = spark.read.parquet(f"{out}/base_partials")
+        totals = (base.unionByName(batch).groupBy("mid")
+                  .agg((F.sum("total") / F.sum("count")).alias("score")))
+        members = spark.read.parquet(f"{out}/membership")
+        board = top_k(members.join(totals, "mid"), ["genre"], [F.desc("score"), F.asc("mid")], k)
+        board = board.select("genre", "rank", "mid", "score").checkpoint(eager=True)
+        board.write.mode("overwrite").parquet(f"{out}/genre_top")
+        nest_recs(board, "genre").withColumnRenamed("genre", "genres") \
+            .write.mode("overwrite").parquet(f"{out}/GenresTopMovies")
+    return (_writer(live, f"{out}/_checkpoints/genre_top", once).outputMode("complete")
+            .foreachBatch(publish).start())
+
+
+def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFrame, out: str,
+                     k: int = 20, recent_k: int = 20, once: bool = True) -> StreamingQuery:
+    """Live per-user lists (StreamRecs) for users with new ratings.
+
+    Every batch appends its accepted ratings to ``{out}/feed_ratings`` (by
+    batch id), rebuilds the recent ratings of the users it touched from the
+    stored history plus the feed so far, scores them with
+    ``realtime_priority`` against the precomputed ``neighbours`` and writes
+    the lists to ``{out}/stream_recs`` under the batch id; a user's latest
+    list wins.
+    """
+    from cinemetric.operators.recommend import realtime_priority
+    spark = messages.sparkSession
+    neighbours.write.mode("overwrite").parquet(f"{out}/neighbours")
+    acc = accepted_messages(messages).select("uid", "mid", "score", "timestamp")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch", F.lit(batch_id)).write.options(**_DYNAMIC).mode("overwrite")
+         .partitionBy("batch").parquet(f"{out}/feed_ratings"))
+        touched = batch.select("uid").distinct()
+        # Redeliveries collapse to one feed rating; stored duplicates all count.
+        fed = (spark.read.parquet(f"{out}/feed_ratings").where(F.col("batch") <= batch_id)
+               .join(touched, "uid", "left_semi").select(*RATING_KEY).distinct())
+        history = (ratings.select(*RATING_KEY).join(touched, "uid", "left_semi")
+                   .unionByName(fed))
+        recs = realtime_priority(recent_ratings(history, recent_k),
+                                 spark.read.parquet(f"{out}/neighbours"), history, k)
+        # Users whose list became empty get a marker row so the old list is replaced.
+        lists = (touched.join(recs, "uid", "left")
+                 .withColumn("batch", F.lit(batch_id)))
+        lists.write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch") \
+            .parquet(f"{out}/stream_recs")
+    return (_writer(acc, f"{out}/_checkpoints/stream_recs", once).outputMode("append")
+            .foreachBatch(publish).start())

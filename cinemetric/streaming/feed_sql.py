@@ -1,6 +1,7 @@
 """DuckDB SQL stating the final results of the feed jobs, over a view
 ``rating_log`` (and ``movies``, ``ratings`` where named)."""
 
+from cinemetric.operators.statistics_sql import GENRE_TOP_MOVIES_SQL
 from cinemetric.sources.delivery_sql import _int, _num
 
 
@@ -45,3 +46,11 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY uid
              ORDER BY timestamp DESC, mid, score DESC) AS rank FROM ({_DISTINCT}))
 SELECT uid, CAST(rank AS INTEGER) AS rank, mid, score, timestamp FROM r WHERE rank <= 20
 """
+
+
+def _with_feed(sql: str) -> str:
+    return sql.replace("FROM ratings", "FROM all_ratings")
+
+
+GENRE_TOP_MOVIES_LIVE_SQL = "WITH all_ratings AS (SELECT uid, mid, score, timestamp FROM ratings " \
+    f"UNION ALL {_DISTINCT}) " + _with_feed(GENRE_TOP_MOVIES_SQL).replace("WITH g(genre)", ", g(genre)", 1)

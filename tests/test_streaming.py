@@ -91,3 +91,38 @@ def test_windowed_counts_emit_each_window_once(spark, split_feed, tmp_path):
     assert len(keys) == len(set(keys))
     assert all(r["count"] >= 1 for r in rows)
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
+
+
+def test_genre_top_live(spark, split_feed, tmp_path):
+    src, root, add_rest = split_feed
+    import shutil
+    for t in ("movies", "ratings"):
+        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(root, f"{t}.parquet"))
+    df = _run_twice(streams.genre_top_movies_live, spark, root, add_rest, str(tmp_path / "o"))
+    assert_matches_sql(df, duck(src), fq.GENRE_TOP_MOVIES_LIVE_SQL)
+
+
+def test_stream_recs_equal_batch_priority(spark, split_feed, tmp_path):
+    """With fixed neighbour lists, the latest live list of each user equals
+    the batch priority computed over the whole history."""
+    from cinemetric.operators import content as ct
+    from cinemetric.operators.recommend import realtime_priority
+    from cinemetric.sources.tables import read_table
+    from cinemetric.streaming import feed
+    src, root, add_rest = split_feed
+    ratings = read_table(spark, src, "ratings")
+    neighbours = ct.content_similar_movies(read_table(spark, src, "tags"), 0.1, None) \
+        .select("mid", "other_mid", "score")
+    out = str(tmp_path / "o")
+    source = streams.feed_source(root)
+    feed._run(feed.stream_recs_feed(feed.read_feed(spark, source, 1), ratings, neighbours, out))
+    add_rest()
+    feed._run(feed.stream_recs_feed(feed.read_feed(spark, source, 1), ratings, neighbours, out))
+    live = feed.latest_lists(spark, f"{out}/stream_recs").where("mid IS NOT NULL")
+    fed = feed.first_deliveries(read_table(spark, src, "rating_log"))
+    history = ratings.unionByName(fed.select(*feed.RATING_KEY))
+    want = realtime_priority(feed.recent_ratings(history), neighbours, history) \
+        .join(fed.select("uid").distinct(), "uid", "left_semi")
+    got, exp = rows_of(live, digits=12), rows_of(want, digits=12)
+    assert [r[:3] for r in got] == [r[:3] for r in exp]
+    assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, exp))
