@@ -24,6 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cinemetric.functions.text import parse_finite_double, parse_int32
 from cinemetric.functions.time import year_month
 from cinemetric.sources.tables import RATING_LOG
+from cinemetric.session import ship_by_value
+
+ship_by_value(__name__)
 
 RATING_KEY = ["uid", "mid", "score", "timestamp"]
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
