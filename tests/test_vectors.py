@@ -91,3 +91,28 @@ def test_approx_similar_recall(spark):
     assert all(abs(pairs[p] - exact[p]) <= 1e-6 for p in pairs)
     assert all((b, a) in pairs for a, b in pairs)
     assert len(pairs) >= 0.9 * len(exact)
+
+
+def test_lsh_bands_recall_and_no_false_pairs(spark):
+    """Force several band bits on a small catalog so LSH really prunes."""
+    d = os.path.join(data_root(), "sf0.01")
+    v = vectors.movie_vectors(spark, d, nonzero=True)
+    exact = {(r.mid, r.other_mid): r.score for r in sim.similar_pairs(v, 0.3).collect()}
+    bits = 3
+    p_band = (1 - np.arccos(0.3) / np.pi) ** bits
+    bands = int(np.ceil(np.log(0.05) / np.log(1 - p_band)))
+    approx = sim.approx_similar_pairs(v, 0.3, block_rows=64, bits=bits, bands=bands).collect()
+    pairs = {(r.mid, r.other_mid): r.score for r in approx}
+    assert len(pairs) == len(approx)
+    assert set(pairs) <= set(exact)
+    assert all(abs(pairs[p] - exact[p]) <= 1e-6 for p in pairs)
+    assert all((b, a) in pairs for a, b in pairs)
+    assert len(pairs) >= 0.9 * len(exact)
+
+
+def test_lsh_parameters_grow_with_catalog():
+    assert sim.lsh_parameters(2000, 0.3) == (0, 1)
+    bits, bands = sim.lsh_parameters(10_000_000, 0.6)
+    assert bits == 12 and bands > 1
+    p = (1 - np.arccos(0.6) / np.pi) ** bits
+    assert 1 - (1 - p) ** bands >= 0.95
