@@ -5,37 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing characters with code point <= 32 (controls, tab,
-# space).  Spark's ``trim`` removes only spaces, so a regex is used.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_INTEGER = r"^[+-]?[0-9]+$"
+# The characters with code point <= 32 (controls, tab, space) that are
+# removed from both ends of fields.  Spark's one-argument ``trim`` removes
+# only spaces, so ``btrim`` is given this set.
+_EDGE_CONTROLS = "".join(chr(c) for c in range(33))
 # Optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent.  NaN, Infinity and text such as '4.5x' do not match.
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def strip_controls(c: Column | str) -> Column:
     """Remove leading and trailing characters of code point <= 32; null stays null."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_CONTROLS, "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(_EDGE_CONTROLS))
 
 
 def parse_int32(c: Column) -> Column:
     """The value of a field holding a signed 32-bit decimal integer, else null.
 
-    Surrounding blanks are allowed.  Digit runs too long for 64 bits are
-    rejected by the pattern-plus-``try_cast`` pair rather than raising.
+    After trimming, Spark's ``try_cast`` to int accepts exactly an optional
+    sign and ASCII digits within the 32-bit range, and gives null otherwise
+    ('1.0', '1e3', '0x10', '2147483648', ...), so no pattern is needed.
     """
-    s = strip_controls(c)
-    as_long = F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
-    return F.when(as_long.between(INT32_MIN, INT32_MAX), as_long)
+    return strip_controls(c).try_cast("int").cast("bigint")
 
 
 def parse_finite_double(c: Column) -> Column:
     """The value of a field holding a finite decimal number, else null."""
     s = strip_controls(c)
     d = F.when(s.rlike(_NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    # The pattern rules out NaN; an exponent too large overflows to infinity.
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def tokens(c: Column) -> Column:

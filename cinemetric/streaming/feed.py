@@ -43,18 +43,24 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``uid, mid, score, timestamp`` (null when rejected) and
-    ``reason`` ('too_few_fields', 'bad_number' or null when accepted)."""
+    ``reason`` ('too_few_fields', 'bad_number' or null when accepted).
+
+    Fields are parsed once in one projection; the checks in the next one
+    refer to those columns instead of parsing again.
+    """
     f = F.split(F.col("line"), r"\|", -1)
-    enough = F.size(f) >= 4
-    typed = {"uid": parse_int32(F.get(f, 0)), "mid": parse_int32(F.get(f, 1)),
-             "score": parse_finite_double(F.get(f, 2)), "timestamp": parse_int32(F.get(f, 3))}
-    ok = F.lit(True)
-    for c in typed.values():
-        ok = ok & c.isNotNull()
-    reason = F.when(~enough, F.lit("too_few_fields")).when(~ok, F.lit("bad_number"))
-    return messages.select("seq", "arrived", "line",
-                           *[F.when(enough & ok, c).alias(n) for n, c in typed.items()],
-                           reason.alias("reason"))
+    typed = messages.select(
+        "seq", "arrived", "line", (F.size(f) >= 4).alias("_enough"),
+        parse_int32(F.get(f, 0)).alias("_uid"), parse_int32(F.get(f, 1)).alias("_mid"),
+        parse_finite_double(F.get(f, 2)).alias("_score"),
+        parse_int32(F.get(f, 3)).alias("_timestamp"))
+    ok = F.col("_enough")
+    for c in ("_uid", "_mid", "_score", "_timestamp"):
+        ok = ok & F.col(c).isNotNull()
+    reason = F.when(~F.col("_enough"), F.lit("too_few_fields")).when(~ok, F.lit("bad_number"))
+    return typed.select("seq", "arrived", "line",
+                        *[F.when(ok, F.col(f"_{n}")).alias(n) for n in RATING_KEY],
+                        reason.alias("reason"))
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
@@ -192,21 +198,18 @@ def windowed_counts_feed(messages: DataFrame, out: str, window: str = "1 hour",
 
 
 def _recent_state_fn(k: int) -> Callable:
-    cols = ["uid", "mid", "score", "timestamp"]
-
     def keep_newest(key, pdfs, state):
-        frames = [pdf[cols] for pdf in pdfs]
-        if state.exists:
-            (held,) = state.get
-            frames.append(pd.DataFrame(held, columns=["mid", "score", "timestamp"])
-                          .assign(uid=key[0])[cols])
-        rows = pd.concat(frames, ignore_index=True).drop_duplicates()
-        rows = rows.sort_values(["timestamp", "mid", "score"], ascending=[False, True, False])
-        rows = rows.head(k)
-        state.update(([(int(m), float(s), int(t)) for m, s, t in
-                       rows[["mid", "score", "timestamp"]].itertuples(index=False)],))
-        yield rows.assign(rank=range(1, len(rows) + 1))[
-            ["uid", "rank", "mid", "score", "timestamp"]]
+        # At most k held rows plus the batch's new rows: plain tuples are
+        # cheaper than pandas operations for groups this small.
+        rows = {tuple(r) for r in state.get[0]} if state.exists else set()
+        for pdf in pdfs:
+            rows.update(zip(pdf["mid"].tolist(), pdf["score"].tolist(),
+                            pdf["timestamp"].tolist()))
+        top = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[:k]
+        state.update((top,))
+        yield pd.DataFrame({"uid": [key[0]] * len(top), "rank": list(range(1, len(top) + 1)),
+                            "mid": [r[0] for r in top], "score": [r[1] for r in top],
+                            "timestamp": [r[2] for r in top]})
     return keep_newest
 
 
