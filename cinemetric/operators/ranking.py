@@ -59,7 +59,7 @@ def nest_recs(flat: DataFrame, key: str, item: str = "mid", score: str = "score"
     """Collect ranked rows into one ``array<struct<mid, score>>`` per key, in
     rank order.  Keys without rows get no row (never an empty list)."""
     collected = flat.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(rank_col).alias("r"),
+        F.sort_array(F.collect_list(F.struct(F.col(rank_col).alias("r"),
                                              F.col(item).alias("mid"),
                                              F.col(score).alias("score")))).alias("_l"))
     return collected.select(
@@ -75,7 +75,7 @@ def nest_top(pairs: DataFrame, key: str, item: str, score: str = "score", k: int
     Sorting each key's collected list replaces a window over all rows; the
     list of one key is the published value, so it is held once either way.
     """
-    collected = pairs.groupBy(key).agg(F.array_sort(F.collect_list(
+    collected = pairs.groupBy(key).agg(F.sort_array(F.collect_list(
         F.struct((-F.col(score)).alias("neg"), F.col(item).alias("mid"),
                  F.col(score).alias("score")))).alias("_l"))
     lst = F.col("_l") if k is None else F.slice("_l", 1, k)
