@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -281,36 +281,63 @@ def genre_leaderboard_feed(messages: DataFrame, movies: DataFrame, ratings: Data
             .foreachBatch(publish).start())
 
 
+USER_BUCKETS = 64
+
+
+def _user_bucket(uid: Column) -> Column:
+    return F.pmod(F.xxhash64(uid), F.lit(USER_BUCKETS)).cast("int")
+
+
 def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFrame, out: str,
                      k: int = 20, recent_k: int = 20, once: bool = True) -> StreamingQuery:
     """Live per-user lists (StreamRecs) for users with new ratings.
 
-    Every batch appends its accepted ratings to ``{out}/feed_ratings`` (by
-    batch id), rebuilds the recent ratings of the users it touched from the
-    stored history plus the feed so far, scores them with
-    ``realtime_priority`` against the precomputed ``neighbours`` and writes
-    the lists to ``{out}/stream_recs`` under the batch id; a user's latest
-    list wins.
+    Before the stream starts, the stored ratings are reduced to each user's
+    ``recent_k`` newest rows and to the set of rated movies, both partitioned
+    by a hash bucket of the user, so a batch reads only the buckets of the
+    users it touched.  Every batch appends its accepted ratings (one folder
+    per batch id).  A touched user's recent ratings are the top ``recent_k``
+    of the stored top rows plus the user's feed ratings (top-k of a union
+    equals top-k of the parts' top-k); seen movies are the stored set plus
+    the feed.  Lists go
+    to ``{out}/stream_recs`` under the batch id; a user's latest list wins.
     """
     from cinemetric.operators.recommend import realtime_priority
     spark = messages.sparkSession
     neighbours.write.mode("overwrite").parquet(f"{out}/neighbours")
-    acc = accepted_messages(messages).select("uid", "mid", "score", "timestamp")
+    stored = ratings.select(*RATING_KEY)
+    # One file per bucket: rows are shuffled to their bucket before writing.
+    (recent_ratings(stored, recent_k).drop("rank").withColumn("bucket", _user_bucket(F.col("uid")))
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{out}/stored_recent"))
+    (stored.select("uid", "mid").distinct().withColumn("bucket", _user_bucket(F.col("uid")))
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{out}/stored_seen"))
+    acc = accepted_messages(messages).select(*RATING_KEY)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id)).write.options(**_DYNAMIC).mode("overwrite")
+        (batch.withColumn("batch", F.lit(batch_id)).coalesce(1)
+         .write.options(**_DYNAMIC).mode("overwrite")
          .partitionBy("batch").parquet(f"{out}/feed_ratings"))
-        touched = batch.select("uid").distinct()
+        touched = (batch.select("uid").distinct()
+                   .withColumn("bucket", _user_bucket(F.col("uid"))).checkpoint(eager=True))
+        # At most USER_BUCKETS small integers reach the driver.
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+
+        def read(name: str) -> DataFrame:
+            return (spark.read.parquet(f"{out}/{name}").where(F.col("bucket").isin(buckets))
+                    .join(touched.select("uid"), "uid", "left_semi"))
         # Redeliveries collapse to one feed rating; stored duplicates all count.
         fed = (spark.read.parquet(f"{out}/feed_ratings").where(F.col("batch") <= batch_id)
-               .join(touched, "uid", "left_semi").select(*RATING_KEY).distinct())
-        history = (ratings.select(*RATING_KEY).join(touched, "uid", "left_semi")
-                   .unionByName(fed))
+               .join(touched.select("uid"), "uid", "left_semi").select(*RATING_KEY).distinct())
+        history = read("stored_recent").select(*RATING_KEY).unionByName(fed)
+        seen = read("stored_seen").select("uid", "mid").unionByName(fed.select("uid", "mid"))
         recs = realtime_priority(recent_ratings(history, recent_k),
-                                 spark.read.parquet(f"{out}/neighbours"), history, k)
+                                 spark.read.parquet(f"{out}/neighbours"), seen, k)
         # Users whose list became empty get a marker row so the old list is replaced.
-        lists = (touched.join(recs, "uid", "left")
-                 .withColumn("batch", F.lit(batch_id)))
+        lists = touched.select("uid").join(recs, "uid", "left").withColumn("batch", F.lit(batch_id))
         lists.write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch") \
             .parquet(f"{out}/stream_recs")
     return (_writer(acc, f"{out}/_checkpoints/stream_recs", once).outputMode("append")
