@@ -36,3 +36,10 @@ s AS (SELECT genre, mid, score,
       FROM mem JOIN av USING (mid))
 SELECT genre, CAST(rank AS INTEGER) AS rank, mid, score FROM s WHERE rank <= 10
 """
+
+RATING_ACTIVITY_BY_USER_SQL = """
+SELECT uid, count(*) AS ratings, count(DISTINCT mid) AS movies, avg(score) AS avgScore,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts,
+       count(DISTINCT strftime(make_timestamp(timestamp * 1000000), '%Y%m')) AS active_months
+FROM ratings GROUP BY uid
+"""

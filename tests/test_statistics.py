@@ -111,3 +111,9 @@ def test_global_rank_many_partitions(spark):
     expect = sorted(((r.g, r.id) for r in ranked), key=lambda t: (-t[0], t[1]))
     assert [(r.g, r.id) for r in sorted(ranked, key=lambda r: r["rank"])] == expect
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+
+
+def test_user_activity(spark, data):
+    d, con = data
+    assert_matches_sql(st.user_activity(read_table(spark, d, "ratings")), con,
+                       sq.RATING_ACTIVITY_BY_USER_SQL)
