@@ -1,7 +1,7 @@
 """Column expressions shared across operators."""
 from cinemetric.functions.text import parse_finite_double, parse_int32, strip_controls, tokens
 from cinemetric.functions.time import local_time, year_month
-from cinemetric.functions.vectors import dot, is_usable, norm
+from cinemetric.functions.vectors import cosine, dot, is_usable, norm
 
 __all__ = ["parse_finite_double", "parse_int32", "strip_controls", "tokens",
-           "local_time", "year_month", "dot", "is_usable", "norm"]
+           "local_time", "year_month", "cosine", "dot", "is_usable", "norm"]

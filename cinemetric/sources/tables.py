@@ -55,3 +55,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def register_views(spark: SparkSession, **tables: DataFrame) -> None:
+    """Expose DataFrames to SQL as temporary views named after the keywords,
+    e.g. ``register_views(spark, ratings=r, movies=m)``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
