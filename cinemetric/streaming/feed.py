@@ -288,8 +288,9 @@ def _user_bucket(uid: Column) -> Column:
     return F.pmod(F.xxhash64(uid), F.lit(USER_BUCKETS)).cast("int")
 
 
-def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFrame, out: str,
-                     k: int = 20, recent_k: int = 20, once: bool = True) -> StreamingQuery:
+def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFrame | None = None,
+                     out: str = "", k: int = 20, recent_k: int = 20, once: bool = True,
+                     items: DataFrame | None = None) -> StreamingQuery:
     """Live per-user lists (StreamRecs) for users with new ratings.
 
     Before the stream starts, the stored ratings are reduced to each user's
@@ -299,12 +300,19 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
     per batch id).  A touched user's recent ratings are the top ``recent_k``
     of the stored top rows plus the user's feed ratings (top-k of a union
     equals top-k of the parts' top-k); seen movies are the stored set plus
-    the feed.  Lists go
-    to ``{out}/stream_recs`` under the batch id; a user's latest list wins.
+    the feed.  Lists go to ``{out}/stream_recs`` under the batch id; a
+    user's latest list wins.
+
+    Neighbours are either a table ``mid, other_mid, score`` or, with
+    ``items`` (movie factor vectors ``id, vec, dim``), every movie whose
+    cosine is above 0.6, scored in tiles without materialising the lists.
     """
-    from cinemetric.operators.recommend import realtime_priority
+    from cinemetric.operators.recommend import realtime_priority, realtime_priority_from_factors
     spark = messages.sparkSession
-    neighbours.write.mode("overwrite").parquet(f"{out}/neighbours")
+    if items is not None:
+        items.write.mode("overwrite").parquet(f"{out}/items")
+    else:
+        neighbours.write.mode("overwrite").parquet(f"{out}/neighbours")
     stored = ratings.select(*RATING_KEY)
     # One file per bucket: rows are shuffled to their bucket before writing.
     (recent_ratings(stored, recent_k).drop("rank").withColumn("bucket", _user_bucket(F.col("uid")))
@@ -334,8 +342,12 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
                .join(touched.select("uid"), "uid", "left_semi").select(*RATING_KEY).distinct())
         history = read("stored_recent").select(*RATING_KEY).unionByName(fed)
         seen = read("stored_seen").select("uid", "mid").unionByName(fed.select("uid", "mid"))
-        recs = realtime_priority(recent_ratings(history, recent_k),
-                                 spark.read.parquet(f"{out}/neighbours"), seen, k)
+        recent = recent_ratings(history, recent_k)
+        if items is not None:
+            recs = realtime_priority_from_factors(recent, spark.read.parquet(f"{out}/items"),
+                                                  seen, k)
+        else:
+            recs = realtime_priority(recent, spark.read.parquet(f"{out}/neighbours"), seen, k)
         # Users whose list became empty get a marker row so the old list is replaced.
         lists = touched.select("uid").join(recs, "uid", "left").withColumn("batch", F.lit(batch_id))
         lists.write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch") \
