@@ -118,7 +118,9 @@ def ingest_feed(messages: DataFrame, out: str, once: bool = True) -> StreamingQu
 
     State per rating key: its first ``(seq, arrived)`` and latest seq.  A key
     is new in a batch when its first seq is above the highest seq of all
-    earlier batches, recorded per batch in ``{out}/progress``; this relies on
+    earlier batches.  Each batch records that running highest seq under its
+    id in ``{out}/progress`` and reads only the previous batch's mark, so the
+    cost per batch does not grow with the number of batches.  This relies on
     the feed being read in seq order.  Redeliveries in the same batch are
     resolved by the ``min`` aggregate.
     """
@@ -129,18 +131,24 @@ def ingest_feed(messages: DataFrame, out: str, once: bool = True) -> StreamingQu
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         progress_path = f"{out}/progress"
-        try:
-            done = spark.read.parquet(progress_path).where(F.col("batch") < batch_id)
-            prev = done.agg(F.max("max_seq")).first()[0]
-        except AnalysisException:  # no batch has been published yet
-            prev = None
+        prev = None
+        if batch_id > 0:
+            # Batch ids are consecutive and a batch is committed only after
+            # this function returns, so the previous batch's mark exists.
+            try:
+                prev = spark.read.parquet(f"{progress_path}/batch={batch_id - 1}") \
+                    .first()["max_seq"]
+            except AnalysisException:  # no earlier mark: nothing was published yet
+                prev = None
         fresh = batch if prev is None else batch.where(F.col("first.seq") > prev)
         (fresh.select(F.col("first.seq").alias("seq"), F.col("first.arrived").alias("arrived"),
                       *RATING_KEY, F.lit(batch_id).alias("batch"))
          .write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch")
          .parquet(f"{out}/ratings"))
-        (batch.agg(F.max("last_seq").alias("max_seq")).where(F.col("max_seq").isNotNull())
-         .withColumn("batch", F.lit(batch_id))
+        newest = batch.agg(F.max("last_seq")).first()[0]
+        highest = max((v for v in (prev, newest) if v is not None), default=None)
+        # One mark per batch, always written (null until a rating was accepted).
+        (spark.createDataFrame([(highest, batch_id)], "max_seq bigint, batch bigint")
          .write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch").parquet(progress_path))
 
     return (_writer(state, f"{out}/_checkpoints/ratings", once).outputMode("update")
