@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # removed from both ends of fields.  Spark's one-argument ``trim`` removes
 # only spaces, so ``btrim`` is given this set.
 _EDGE_CONTROLS = "".join(chr(c) for c in range(33))
-# Optional sign, digits with an optional fraction (or a bare fraction), and an
-# optional exponent.  NaN, Infinity and text such as '4.5x' do not match.
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Optional sign, digits with an optional fraction ('.' and digits), and an
+# optional exponent.  NaN, Infinity, '.5', '5.' and '4.5x' do not match.
+_NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def strip_controls(c: Column | str) -> Column:
