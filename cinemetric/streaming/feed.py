@@ -221,6 +221,29 @@ def _recent_state_fn(k: int) -> Callable:
     return keep_newest
 
 
+def _live_state_fn(k: int) -> Callable:
+    def keep_recent_and_seen(key, pdfs, state):
+        # Per user: the k newest distinct feed ratings and every rated movie.
+        if state.exists:
+            held, seen = state.get
+            rows, seen = {tuple(r) for r in held}, set(seen)
+        else:
+            rows, seen = set(), set()
+        for pdf in pdfs:
+            batch = list(zip(pdf["mid"].tolist(), pdf["score"].tolist(), pdf["timestamp"].tolist()))
+            rows.update(batch)
+            seen.update(m for m, _, _ in batch)
+        top = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[:k]
+        state.update((top, sorted(seen)))
+        n, m = len(top), len(seen)
+        yield pd.DataFrame({
+            "uid": [key[0]] * (n + m), "kind": ["recent"] * n + ["seen"] * m,
+            "mid": [r[0] for r in top] + sorted(seen),
+            "score": [r[1] for r in top] + [None] * m,
+            "timestamp": [r[2] for r in top] + [None] * m})
+    return keep_recent_and_seen
+
+
 def recent_ratings_feed(messages: DataFrame, out: str, k: int = 20,
                         once: bool = True) -> StreamingQuery:
     """Keep each user's k newest ratings (by event time, so arrival order does
@@ -304,11 +327,12 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
     Before the stream starts, the stored ratings are reduced to each user's
     ``recent_k`` newest rows and to the set of rated movies, both partitioned
     by a hash bucket of the user, so a batch reads only the buckets of the
-    users it touched.  Every batch appends its accepted ratings (one folder
-    per batch id).  A touched user's recent ratings are the top ``recent_k``
-    of the stored top rows plus the user's feed ratings (top-k of a union
-    equals top-k of the parts' top-k); seen movies are the stored set plus
-    the feed.  Lists go to ``{out}/stream_recs`` under the batch id; a
+    users it touched.  The state store keeps, per user, the ``recent_k``
+    newest distinct feed ratings and the set of movies rated in the feed, so
+    no batch re-reads the feed.  A touched user's recent ratings are the top
+    ``recent_k`` of the stored top rows plus the feed top rows (top-k of a
+    union equals top-k of the parts' top-k); seen movies are the stored set
+    plus the feed set.  Lists go to ``{out}/stream_recs`` under the batch id; a
     user's latest list wins.
 
     Neighbours are either a table ``mid, other_mid, score`` or, with
@@ -329,12 +353,16 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
     (stored.select("uid", "mid").distinct().withColumn("bucket", _user_bucket(F.col("uid")))
      .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
      .parquet(f"{out}/stored_seen"))
-    acc = accepted_messages(messages).select(*RATING_KEY)
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    live = (accepted_messages(messages).select(*RATING_KEY).groupBy("uid")
+            .applyInPandasWithState(
+                _live_state_fn(recent_k),
+                "uid bigint, kind string, mid bigint, score double, timestamp bigint",
+                "held array<struct<mid:bigint,score:double,timestamp:bigint>>, seen array<bigint>",
+                "update", GroupStateTimeout.NoTimeout))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id)).coalesce(1)
-         .write.options(**_DYNAMIC).mode("overwrite")
-         .partitionBy("batch").parquet(f"{out}/feed_ratings"))
+        batch = batch.checkpoint(eager=True)
         touched = (batch.select("uid").distinct()
                    .withColumn("bucket", _user_bucket(F.col("uid"))).checkpoint(eager=True))
         # At most USER_BUCKETS small integers reach the driver.
@@ -345,11 +373,10 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
         def read(name: str) -> DataFrame:
             return (spark.read.parquet(f"{out}/{name}").where(F.col("bucket").isin(buckets))
                     .join(touched.select("uid"), "uid", "left_semi"))
-        # Redeliveries collapse to one feed rating; stored duplicates all count.
-        fed = (spark.read.parquet(f"{out}/feed_ratings").where(F.col("batch") <= batch_id)
-               .join(touched.select("uid"), "uid", "left_semi").select(*RATING_KEY).distinct())
-        history = read("stored_recent").select(*RATING_KEY).unionByName(fed)
-        seen = read("stored_seen").select("uid", "mid").unionByName(fed.select("uid", "mid"))
+        fed_recent = batch.where(F.col("kind") == "recent").select(*RATING_KEY)
+        history = read("stored_recent").select(*RATING_KEY).unionByName(fed_recent)
+        seen = (read("stored_seen").select("uid", "mid")
+                .unionByName(batch.where(F.col("kind") == "seen").select("uid", "mid")))
         recent = recent_ratings(history, recent_k)
         if items is not None:
             recs = realtime_priority_from_factors(recent, spark.read.parquet(f"{out}/items"),
@@ -360,5 +387,5 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
         lists = touched.select("uid").join(recs, "uid", "left").withColumn("batch", F.lit(batch_id))
         lists.write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch") \
             .parquet(f"{out}/stream_recs")
-    return (_writer(acc, f"{out}/_checkpoints/stream_recs", once).outputMode("append")
+    return (_writer(live, f"{out}/_checkpoints/stream_recs", once).outputMode("update")
             .foreachBatch(publish).start())
