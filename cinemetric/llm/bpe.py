@@ -23,13 +23,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.pretokens import SPLIT_PATTERN, ChunkMemo, UnsureCut
-from cinemetric.llm.workers import worker_cache
+from cinemetric.llm.workers import limit_batches, worker_cache
 from cinemetric.session import ship_by_value
 
 ship_by_value(__name__)
 
 # States kept before the transducer starts afresh; a few hundred bytes each.
-MAX_STATES = 150_000
+MAX_STATES = 200_000
 _NEVER = 1 << 40
 
 
@@ -54,7 +54,9 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        # each maps to itself, so that states share the bytes
+        self.prefixes = {p: p for p in {token[:i] for token in ranks for i in range(1, len(token))}}
+        self.tokens = {token: token for token in ranks}
         self.spines: dict[bytes, tuple] = {}
         self._restart()
 
@@ -91,9 +93,9 @@ class Transducer:
         for begun, before, pending in state.readings:
             begun += byte
             if begun in self.prefixes:
-                readings.append((begun, before, pending))
+                readings.append((self.prefixes[begun], before, pending))
             if done is None and begun in self.ranks and self._fits(before, begun):
-                done = (b"", begun, (*pending, self.ranks[begun]))
+                done = (b"", self.tokens[begun], (*pending, self.ranks[begun]))
         readings.append(done)
         agreed = 0
         for tokens in zip(*(r[2] for r in readings)):
@@ -158,7 +160,8 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         transducer = Transducer(ranks)
         self.memo = ChunkMemo(lambda pieces: pack_ids(
-            i for piece in pieces for i in transducer.encode(piece.encode())), pattern)
+            transducer.encode(pieces[0].encode()) if len(pieces) == 1 else
+            [i for piece in pieces for i in transducer.encode(piece.encode())]), pattern)
         self.line_feed = len(self.memo.encode(["\n"]))
 
     def encode(self, text: str | None) -> bytes:
@@ -231,5 +234,6 @@ def token_count(ids: str) -> Column:
 
 def _shipped(spark: SparkSession, file: str):
     """A tokenizer file (1 to 2 MB), read here and broadcast: executors need not have it."""
+    limit_batches(spark)
     with open(file, "rb") as f:
         return spark.sparkContext.broadcast(f.read())

@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetric.llm.workers import Words, blocks, mix
+from cinemetric.llm.workers import Words, blocks, limit_batches, mix
 from cinemetric.session import checkpoint_root, ship_by_value
 
 ship_by_value(__name__)
@@ -22,9 +22,8 @@ ship_by_value(__name__)
 # 20 bands of 4 values from 40 hash functions: two documents with a likeness
 # of exactly 0.8 share no band with a probability of 3 in 100,000.
 BANDS, BAND_VALUES = 20, 4
-# Members of a band that all others are compared with in the first round, and
-# the factor by which they grow from round to round.
-PIVOTS, PIVOT_GROWTH = 4, 16
+# Members of a large band, on average, that all its others are compared with.
+PIVOTS = 4
 
 
 def shingle_sets(texts, size: int) -> Iterator[np.ndarray]:
@@ -97,6 +96,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     get the same answer.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     rows = (docs.select("doc_id", _features(size)("text").alias("f"))
             .select("doc_id", "f.n", "f.key", "f.bands").checkpoint())
     # Equal sets are one node from here on, however many documents have them.
@@ -117,41 +117,59 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 def _find_links(docs: DataFrame, rows: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
     """``key, group`` of all nodes with a link; ``members``: ``band, key, n, size``.
 
-    A large band isn't compared pair by pair.  In each round a few pivots of
-    each band, chosen by hash, are compared with the members that aren't in
-    their group yet.  Bands whose members are all in one group, or whose
-    members have all been pivots, are done.  So every pair of a band is either
-    compared or known to be in one group.
+    A large band isn't compared pair by pair.  First a few pivots of each band,
+    chosen by hash, are compared with its other members; this settles small
+    bands and joins most copies of a text.  Members of bands that are still in
+    several groups then meet over their rarest shingles.
     """
-    spark = docs.sparkSession
     candidates = members.select("key").distinct().join(rows.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "key")
     sets = (docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
             .select(_sets(size)("text").alias("s")).select("s.key", "s.shingles")
             .where("key is not null").dropDuplicates(["key"]).checkpoint())
-    edges = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "key long, group long")
-    open_, pivots = members.withColumn("group", F.col("key")), PIVOTS
-    while True:
-        chosen = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) * F.col("size") < pivots << 30
-        x, p = open_.alias("x"), open_.where(chosen).alias("p")
-        pairs = (x.join(p, "band")
-                 .where("x.group <> p.group")
-                 .where(F.least("x.n", "p.n") * 100 >= F.greatest("x.n", "p.n") * percent)
-                 .select(F.col("x.key").alias("a"), F.col("p.key").alias("b")).distinct())
-        shared = F.size(F.array_intersect("x.shingles", "p.shingles"))
-        new = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.key"))
-               .join(sets.alias("p"), F.col("b") == F.col("p.key"))
-               .where(100 * shared >= percent * (F.size("x.shingles") + F.size("p.shingles") - shared))
-               .select("a", "b"))
-        edges = edges.union(new).checkpoint()
-        groups = connected_components(edges)
-        open_ = (open_.where(F.col("size") > pivots).drop("group").join(groups, "key", "left")
-                 .withColumn("group", F.coalesce("group", "key")))
-        mixed = open_.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        open_ = open_.join(mixed.select("band"), "band", "left_semi").checkpoint()
-        if open_.isEmpty():
-            return groups
-        pivots *= PIVOT_GROWTH
+    chosen = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) * F.col("size") < PIVOTS << 30
+    pairs = (members.alias("x").join(members.where(chosen).alias("y"), "band").where("x.key <> y.key")
+             .where(_sizes_fit("x.n", "y.n", percent))
+             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+    links = _confirm(pairs, sets, percent).checkpoint()
+    grouped = (members.where(F.col("size") > PIVOTS).join(connected_components(links), "key", "left")
+               .withColumn("group", F.coalesce("group", "key")))
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    open_ = grouped.join(mixed.select("band"), "band", "left_semi").select("key", "group").distinct()
+    more = _confirm(_rare_shingle_pairs(sets.join(open_, "key"), percent), sets, percent)
+    return connected_components(links.union(more))
+
+
+def _sizes_fit(x: str, y: str, percent: int) -> Column:
+    """Whether sets of these sizes can share ``percent`` of their union."""
+    return F.least(x, y) * 100 >= F.greatest(x, y) * percent
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets share at least ``percent`` of their union."""
+    shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.key")).join(sets.alias("y"), F.col("b") == F.col("y.key"))
+            .where(100 * shared >= percent * (F.size("x.shingles") + F.size("y.shingles") - shared)).select("a", "b"))
+
+
+def _rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that can be linked; ``sets``: ``key, group, shingles``.
+
+    Two linked sets miss at most a fixed part of each other, so they share one
+    of that many of their rarest shingles.  An edited copy has its edits among
+    these: it meets only the copies with the same edits.
+    """
+    n = F.size("shingles")
+    tokens = sets.select("key", "group", n.alias("n"), F.explode("shingles").alias("shingle"))
+    counts = tokens.groupBy("shingle").agg(F.count("*").alias("sets"))
+    rarest = Window.partitionBy("key").orderBy("sets", "shingle")
+    rare = (tokens.join(counts, "shingle").withColumn("rank", F.row_number().over(rarest))
+            .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1)
+            .select("shingle", "key", "group", "n"))
+    across = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rare = rare.join(across.select("shingle"), "shingle", "left_semi").checkpoint()
+    return (rare.alias("x").join(rare.alias("y"), "shingle").where("x.group < y.group")
+            .where(_sizes_fit("x.n", "y.n", percent))
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

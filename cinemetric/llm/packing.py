@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinemetric.llm.bpe import pack_ids
 from cinemetric.llm.pretokens import SPLIT_PATTERN, ChunkMemo, UnsureCut
 from cinemetric.llm.token_counts import byte_letters, read_vocabulary
-from cinemetric.llm.workers import worker_cache
+from cinemetric.llm.workers import limit_batches, worker_cache
 from cinemetric.session import checkpoint_root, ship_by_value
 
 ship_by_value(__name__)
@@ -52,6 +52,7 @@ class SpecialEncoder:
 
 def id_encoder(spark: SparkSession, tokenizer_file: str):
     """A column function: text to ids (binary, little-endian unsigned 32-bit)."""
+    limit_batches(spark)
     with open(tokenizer_file, "rb") as f:
         data = spark.sparkContext.broadcast(f.read())
 

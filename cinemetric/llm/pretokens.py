@@ -13,7 +13,7 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Chunks remembered by a worker; about 200 bytes each.
-MEMO_CHUNKS = 800_000
+MEMO_CHUNKS = 400_000
 
 
 class UnsureCut(Exception):
@@ -38,9 +38,13 @@ class ChunkMemo(dict):
             raise UnsureCut
         if len(self) >= MEMO_CHUNKS:
             self.clear()
-        value = self[chunk] = self.encode(self.find(chunk if chunk[0] == "\n" else " " + chunk))
+        value = self[chunk] = self.encode(self.pieces_of(chunk))
         return value
 
+    def pieces_of(self, chunk: str) -> list[str]:
+        """The pieces the pattern makes of a chunk and the white space before it."""
+        return self.find(chunk if chunk[0] == "\n" else " " + chunk)
+
     def values_of(self, text: str) -> list:
         """The values of the text's chunks, in order.
 

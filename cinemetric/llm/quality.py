@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.llm.workers import Words, blocks, mix
+from cinemetric.llm.workers import Words, blocks, limit_batches, mix
 from cinemetric.session import ship_by_value
 
 ship_by_value(__name__)
@@ -105,6 +105,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     A document is kept if it passes the base rules and loses no more than
     ``MAX_LOST`` of its characters with the lines that fail.
     """
+    limit_batches(docs.sparkSession)
     judged = docs.withColumns({"stats": text_statistics("text"), "clean_text": clean_lines("text")})
     whole = F.char_length("text")
     return (judged.withColumn("base_failed", base_failed("stats"))

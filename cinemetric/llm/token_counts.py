@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.pretokens import MEMO_CHUNKS, ChunkMemo, UnsureCut, chunks_of
-from cinemetric.llm.workers import worker_cache
+from cinemetric.llm.workers import limit_batches, worker_cache
 from cinemetric.session import ship_by_value
 
 ship_by_value(__name__)
@@ -114,7 +114,7 @@ class Counter:
         if len(memo) + len(new) > MEMO_CHUNKS:
             memo.clear()
             new = [c for c in chunks if c and not c[-1].isspace()]
-        pieces = [memo.find(c if c[0] == "\n" else " " + c) for c in new]
+        pieces = [memo.pieces_of(c) for c in new]
         if new:
             counts = self.table.count([p.encode() for ps in pieces for p in ps])
             firsts = np.cumsum([0, *map(len, pieces[:-1])])
@@ -135,6 +135,7 @@ def token_counter(spark: SparkSession, tokenizer_file: str):
     Special tokens written out in a text count as one token each, as the
     tokenizers library takes them by default; none are added.
     """
+    limit_batches(spark)
     with open(tokenizer_file, "rb") as f:
         data = spark.sparkContext.broadcast(f.read())
 

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.llm.workers import limit_batches
 from cinemetric.session import checkpoint_root, ship_by_value
 
 ship_by_value(__name__)
@@ -164,6 +165,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     gets the same low probability.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
               .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
@@ -225,6 +227,7 @@ def _fit_curve(model: ToxicityModel, texts: DataFrame) -> None:
 def scorer(spark: SparkSession, model: ToxicityModel):
     """A column function: probability that a text is toxic.  Null and empty
     texts get that of a text without evidence."""
+    limit_batches(spark)
     shipped = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -6,6 +6,7 @@ import sys
 import types
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from cinemetric.session import ship_by_value
 
@@ -15,6 +16,9 @@ ship_by_value(__name__)
 # task stay small however large its Arrow batches are.
 BLOCK_BYTES = 2_000_000
 
+# Documents handed to a Python worker at a time.
+BATCH_DOCUMENTS = 1_000
+
 _WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -28,6 +32,17 @@ def worker_cache() -> dict:
     return sys.modules.setdefault(name, types.ModuleType(name)).__dict__.setdefault("cache", {})
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python workers at most ``BATCH_DOCUMENTS`` rows at a time.
+
+    Spark's default suits rows of a few numbers; ten thousand documents take
+    hundreds of megabytes in a worker.  The session keeps a smaller setting.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_DOCUMENTS:
+        spark.conf.set(key, BATCH_DOCUMENTS)
+
+
 def blocks(texts):
     """Lists of UTF-8 texts of about ``BLOCK_BYTES`` in all; null is empty."""
     block, size = [], 0
