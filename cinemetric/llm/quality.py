@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinemetric.llm.workers import Words, blocks, limit_batches, mix
 from cinemetric.session import ship_by_value
@@ -18,6 +19,8 @@ ship_by_value(__name__)
 # Share of its characters that a document may lose with its failed lines.
 MAX_LOST = 0.5
 
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 _SYMBOLS = b"#*$%&|<>"
 _WHITE = " \t\n\x0b\x0c\r"
 _SEPARATORS = re.compile(r"[|»›·•>]")
@@ -45,7 +48,7 @@ def line_fault(line: str) -> str | None:
     return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def clean_lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The text without the lines that fail a rule; blank lines stay."""
     for batch in texts:
@@ -68,7 +71,7 @@ def _repeated(words: np.ndarray) -> int:
     return int(np.count_nonzero(np.cumsum(edges)[:len(words)]))
 
 
-@F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS]))
 def text_statistics(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Counts over a whole text; all 0 for null.  Words are runs of characters
     other than white space; ``n_dup_lines`` are lines with a word that equal an
@@ -88,7 +91,7 @@ def text_statistics(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             if text and "\n" in text:
                 lines = [line for line in text.split("\n") if line.strip(_WHITE)]
                 table[i, 3] = len(lines) - len(set(lines))
-        yield pd.DataFrame(table, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
+        yield pd.DataFrame(table, columns=STATISTICS)
 
 
 def base_failed(stats: str) -> Column:

@@ -86,7 +86,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
                  .select("message_id", "parent_id", F.col("next_up").alias("up"),
                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                          F.coalesce("next_top", "top").alias("top")).checkpoint())
-    own = messages.select("message_id", "role", F.trim(level_text("text", 0)).alias("text"))
+    own = messages.select("message_id", "role", F.btrim(level_text("text", 0), F.lit(" \t\r\n")).alias("text"))
     turn = F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), F.col("text"), F.lit("\n"))
     return (own.join(steps, "message_id", "left")
             .select(F.col("top").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
