@@ -22,11 +22,11 @@ def strip_controls(c: Column | str) -> Column:
 def parse_int32(c: Column) -> Column:
     """The value of a field holding a signed 32-bit decimal integer, else null.
 
-    After trimming, Spark's ``try_cast`` to int accepts exactly an optional
-    sign and ASCII digits within the 32-bit range, and gives null otherwise
-    ('1.0', '1e3', '0x10', '2147483648', ...), so no pattern is needed.
+    After trimming, only an optional sign and ASCII digits are a number.  The
+    cast alone would also strip other control characters, such as DEL.
     """
-    return strip_controls(c).try_cast("int").cast("bigint")
+    s = strip_controls(c)
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int")).cast("bigint")
 
 
 def parse_finite_double(c: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -34,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the session's ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, a private temporary folder is created and registered.
+    checkpoint directory).  Where neither is set, a local session gets a private
+    temporary folder; on a cluster this is an error, because executors would
+    each write to their own disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -44,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cinemetric-checkpoints-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,40 +115,24 @@ def ingest_feed(messages: DataFrame, out: str, once: bool = True) -> StreamingQu
     """Append each distinct accepted rating once, with its first delivery, to
     ``{out}/ratings`` (partitioned by batch id).
 
-    State per rating key: its first ``(seq, arrived)`` and latest seq.  A key
-    is new in a batch when its first seq is above the highest seq of all
-    earlier batches.  Each batch records that running highest seq under its
-    id in ``{out}/progress`` and reads only the previous batch's mark, so the
-    cost per batch does not grow with the number of batches.  This relies on
-    the feed being read in seq order.  Redeliveries in the same batch are
-    resolved by the ``min`` aggregate.
+    State per rating key: its first ``(seq, arrived)`` and the times of the
+    first and the latest batch that had it.  A key is new when the two times are
+    equal, whatever the order in which files arrive.  Spark keeps a batch's time
+    in its log, so a replayed batch publishes the same rows again, under the
+    same batch id.  If a lower seq of a published rating turns up later, the
+    published row stays.
     """
-    acc = accepted_messages(messages)
+    acc = accepted_messages(messages).withColumn("batch_time", F.current_timestamp())
     state = acc.groupBy(*RATING_KEY).agg(F.min(F.struct("seq", "arrived")).alias("first"),
-                                         F.max("seq").alias("last_seq"))
-    spark = messages.sparkSession
+                                         F.min("batch_time").alias("first_time"),
+                                         F.max("batch_time").alias("last_time"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        progress_path = f"{out}/progress"
-        prev = None
-        if batch_id > 0:
-            # Batch ids are consecutive and a batch is committed only after
-            # this function returns, so the previous batch's mark exists.
-            try:
-                prev = spark.read.parquet(f"{progress_path}/batch={batch_id - 1}") \
-                    .first()["max_seq"]
-            except AnalysisException:  # no earlier mark: nothing was published yet
-                prev = None
-        fresh = batch if prev is None else batch.where(F.col("first.seq") > prev)
-        (fresh.select(F.col("first.seq").alias("seq"), F.col("first.arrived").alias("arrived"),
-                      *RATING_KEY, F.lit(batch_id).alias("batch"))
+        (batch.where("first_time = last_time")
+         .select(F.col("first.seq").alias("seq"), F.col("first.arrived").alias("arrived"),
+                 *RATING_KEY, F.lit(batch_id).alias("batch"))
          .write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch")
          .parquet(f"{out}/ratings"))
-        newest = batch.agg(F.max("last_seq")).first()[0]
-        highest = max((v for v in (prev, newest) if v is not None), default=None)
-        # One mark per batch, always written (null until a rating was accepted).
-        (spark.createDataFrame([(highest, batch_id)], "max_seq bigint, batch bigint")
-         .write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch").parquet(progress_path))
 
     return (_writer(state, f"{out}/_checkpoints/ratings", once).outputMode("update")
             .foreachBatch(publish).start())

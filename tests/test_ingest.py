@@ -96,3 +96,25 @@ def test_refresh_search_documents(spark, data, tmp_path):
     assert unchanged_old == unchanged_new
     ingest.refresh_search_documents(spark, d, corpus)
     assert rows_of(read_search_documents(spark, corpus)) == after
+
+
+def test_incomplete_delivery_leaves_the_tables(spark, tmp_path):
+    from cinemetric.plans.ingest import ingest_delivery
+    from cinemetric.sources.store import Store
+    store = Store(spark, str(tmp_path / "store"))
+    lines = [("d/movies.csv", "1^A^^^^^^^^x"), ("d/ratings.csv", "5,1,4.0,10"), ("d/tags.csv", "5,1,fun,10")]
+    schema = "line_id long, file string, line_no long, line string"
+
+    def deliver(rows):
+        table = spark.createDataFrame([(i, f, 1, line) for i, (f, line) in enumerate(rows)], schema)
+        return ingest_delivery(table, store)
+
+    assert deliver(lines).count() == 3 and store.read("Movie").count() == 1
+    assert deliver(lines[1:]).count() == 2 and store.read("Movie").count() == 1
+
+
+def test_only_digits_are_integers(spark):
+    from cinemetric.functions.text import parse_int32
+    fields = {"1": 1, " +7\t": 7, "1\x7f": None, "1.0": None, "-2147483648": -2147483648, "2147483648": None, "": None}
+    rows = spark.createDataFrame([(f,) for f in fields], "f string").select("f", parse_int32("f").alias("n")).collect()
+    assert {r.f: r.n for r in rows} == fields

@@ -126,3 +126,16 @@ def test_stream_recs_equal_batch_priority(spark, split_feed, tmp_path):
     got, exp = rows_of(live, digits=12), rows_of(want, digits=12)
     assert [r[:3] for r in got] == [r[:3] for r in exp]
     assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, exp))
+
+
+def test_feed_ingest_keeps_ratings_of_files_out_of_order(spark, tmp_path):
+    from cinemetric.streaming.feed import ingest_feed
+    schema = "seq long, arrived timestamp, line string"
+    source, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for first in (100, 1, 100):  # the last file delivers the first one again
+        rows = [(i, None, f"{i}|7|4.0|1700000000") for i in range(first, first + 10)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        messages = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        ingest_feed(messages, out).awaitTermination()
+    published = spark.read.parquet(f"{out}/ratings")
+    assert sorted(r.uid for r in published.collect()) == [*range(1, 11), *range(100, 110)]
