@@ -26,11 +26,11 @@ RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
 # Invented examples of hosts and paths to block: gambling, pills, adult sites,
 # advertising and tracking, pirated files, quick money.
 BLOCKED_URLS = """
-casino-royal.test/play casino-win.test/de/bonus big-casino.test/en/slots online-casino.test/fr vegas-casino.test/win
-free-bets.test/en/today sports-bets.test/odds best-bets.test/de/live bets-online.test/fr/123 poker-room.test/en/table
-win-poker.test/bonus slots-win.test/free jackpot-win.test/en cheap-pills.test/en/order diet-pills.test/buy
+casino-royal.test/play casino-palace.test/de/bonus big-casino.test/en/slots online-casino.test/fr vegas-casino.test/win
+football-bets.test/en/today sports-bets.test/odds best-bets.test/de/live bets-online.test/fr/123 poker-room.test/en/table
+win-poker.test/bonus slots-win.test/free jackpot-win.test/en sleeping-pills.test/en/order diet-pills.test/buy
 pills-online.test/de/shop cheap-meds.test/fr/order buy-viagra.test/pills cheap-pharmacy.test/en xxx-videos.test/en/hot
-adult-cams.test/live hot-porn.test/video sex-chat.test/de ads-track.test/en/click ads-server.test/banner
+adult-cams.test/live hot-porn.test/video sex-chat.test/de ads-network.test/en/click ads-server.test/banner
 track-clicks.test/pixel ad-tracker.test/fr/click banner-ads.test/en free-torrents.test/movie cracked-games.test/download
 warez-download.test/en quick-loans.test/apply payday-loans.test/de/now easy-money.test/en/rich crypto-profit.test/win
 free-prize.test/claim cheap-watches.test/replica replica-bags.test/fr/shop spam-offers.test/en/deal hot-deals-win.test/now
@@ -44,8 +44,8 @@ m.thedaily.test/en/8423/ www.railways.test/de/fahrplan history.archive.test/en/5
 www.childrenshospital.test/en/team forum.woodwork.test/de/5989 encyclopedia.test/es/4063 www.nationalpark.test/en/trails
 m.chronicle.test/fr/7376 school.riverside.test/en/news blog.station.test/en/6137 www.courthouse.test/de/urteile/873
 observatory.test/en/1373 poetry.review.test/fr/8798 www.farmers.test/en/market/7400 m.orchestra.test/de/4200
-tionthere.test/en/7622 theront.test/en/3413 www.ratherin.test/de/7205 blog.ingthen.test/fr/8765 m.thatenor.test/es/8924
-heroness.test/en/6964 www.onthering.test/en/9823 ertiner.test/de/1989 m.andthere.test/en/1524 edition.test/en/5397.html
+carpentry.test/en/22 www.lighthouse.test/en/9 www.vineyard.test/de/310 blog.astronomy.test/fr/64 m.translation.test/es/12
+harbour.test/en/405 www.printing.test/en/77 weaving.test/de/190 m.beekeeping.test/en/15 edition.test/en/53.html
 """.split()
 
 
