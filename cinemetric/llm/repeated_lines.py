@@ -3,8 +3,8 @@
 Two lines within k edits of each other share at least one of k + 1 segments
 unchanged, at nearly the same place.  So every line is indexed by its segments
 and probes the index with the substrings of itself that could match, by length
-and place.  A bit-parallel edit distance, banded to k, decides on the rest.
-Everything is made of SQL functions.
+and place.  Letter counts rule out many of the pairs found; a bit-parallel edit
+distance, banded to k, decides on the rest.  Everything is made of SQL functions.
 """
 
 from __future__ import annotations
@@ -12,56 +12,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemetric.session import new_run_dir
+
 # Edits allowed between a line and its repetition.
 MAX_EDITS = 2
 # Shorter lines are repetitions only if they are equal.
 MIN_CHARS = 24
+# Frequent letters, whose counts tell most different lines apart.
+COUNTED = "aeinorst"
 # A document of which more than this share repeats other documents is a copy
 # of a document, not one with repeated lines: it stays whole.
 COPY_SHARE = 0.2
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """(start from 1, length) of the segments of a line of this length."""
-    short = F.floor(length / (edits + 1)).cast("int")
-    longer = (length - short * (edits + 1)).cast("int")  # so many last segments have one character more
-    out = []
-    for i in range(edits + 1):
-        extra = F.greatest(longer - (edits + 1 - i), F.lit(0))
-        out.append(((short * i + extra + 1).cast("int"), short + (longer >= edits + 1 - i).cast("int")))
-    return out
+def _segments(n: Column, edits: int) -> list[tuple[Column, Column]]:
+    """(start from 1, length) of the segments of a line of n characters."""
+    longer = n % (edits + 1)  # so many last segments have one character more
+    short = ((n - longer) / (edits + 1)).cast("int")
+    return [(short * i + F.greatest(longer - (edits + 1 - i), F.lit(0)) + 1,
+             short + (longer >= edits + 1 - i).cast("int")) for i in range(edits + 1)]
 
 
-def _key(line: Column, start: Column, length: Column, whole: Column, i: int) -> Column:
-    return F.xxhash64(F.substring(line, start, length), whole, F.lit(i))
+def _key(start: Column, size: Column, n: Column, i: int) -> Column:
+    return F.xxhash64(F.substring("line", start, size), n, F.lit(i))
 
 
-def index_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """One key for each segment of the line."""
-    n = F.char_length(line)
-    return F.array(*[_key(line, start, size, n, i) for i, (start, size) in enumerate(_segments(n, edits))])
+def index_keys(edits: int = MAX_EDITS) -> Column:
+    """One key for each segment of a ``line`` of ``n_chars`` characters."""
+    n = F.col("n_chars")
+    return F.array(*[_key(start, size, n, i) for i, (start, size) in enumerate(_segments(n, edits))])
 
 
-def probe_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """Keys of all substrings that could equal a segment of a line that is up
-    to ``edits`` characters shorter.
+def probe_keys(edits: int = MAX_EDITS) -> Column:
+    """Keys of all substrings of a ``line`` that could equal a segment of a line
+    that is up to ``edits`` characters shorter.
 
     Before segment i there can be at most i edits and after it at most
     ``edits`` - i, or else an earlier or later segment matches, too.
     """
-    n, keys = F.char_length(line), []
-    for less in range(edits + 1):
-        for i, (start, size) in enumerate(_segments(n - less, edits)):
-            for shift in range(-edits, edits + 1):
-                if abs(shift) <= i and abs(shift - less) <= edits - i:
-                    keys.append(F.when((start + shift >= 1) & (start + shift + size - 1 <= n),
-                                       _key(line, start + shift, size, n - less, i)))
-    return F.array_compact(F.array(*keys))
+    n = F.col("n_chars")
+    return F.array(*[_key(start + shift, size, n - less, i)
+                     for less in range(edits + 1) for i, (start, size) in enumerate(_segments(n - less, edits))
+                     for shift in range(-i, i + 1) if abs(shift - less) <= edits - i])
+
+
+def letter_counts() -> Column:
+    """Counts of the ``COUNTED`` letters in a ``line``, one byte each."""
+    size = F.octet_length("line")
+    counts = [F.shiftleft((size - F.octet_length(F.replace("line", F.lit(c)))).cast("long") % 256, 8 * i)
+              for i, c in enumerate(COUNTED)]
+    return sum(counts[1:], counts[0])
+
+
+def counts_fit(x: str, y: str, edits: int = MAX_EDITS) -> Column:
+    """Whether letter counts allow so few edits: each changes two counts by one at most."""
+    apart = [F.abs(F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
+                   - F.shiftrightunsigned(y, 8 * i).bitwiseAND(F.lit(255))) for i in range(len(COUNTED))]
+    apart = [F.least(d, 256 - d) for d in apart]
+    return sum(apart[1:], apart[0]) <= 2 * edits
 
 
-def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> Column:
-    """Whether two columns of characters (``array<string>``) are at most
-    ``edits`` edits apart.
+def within_edits(x: str, y: str, edits: int = MAX_EDITS) -> Column:
+    """Whether two columns of text are at most ``edits`` edits apart."""
+    letters = F.struct(F.split(x, "").alias("a"), F.split(y, "").alias("b"))
+    # a variable of a function is computed once, an expression wherever it stands
+    return F.transform(F.array(letters), lambda p: _within_edits(p["a"], p["b"], edits))[0]
+
+
+def _within_edits(a: Column, b: Column, edits: int) -> Column:
+    """The same for arrays of characters.
 
     ``reached[e]`` is a row of bits: bit d says that the first i characters of
     a and the first i + d - edits of b are within e edits.  One step takes all
@@ -97,17 +116,26 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line")))
 
 
+def candidate_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """``a, b``: hashes of different lines that share a segment and have nearly
+    the same letters; among them are all lines at most ``edits`` apart."""
+    lines = lines.withColumn("letters", letter_counts())
+    index = lines.select(F.col("hash").alias("a"), F.col("letters").alias("x"),
+                         F.explode(index_keys(edits)).alias("key"))
+    probes = lines.select(F.col("hash").alias("b"), F.col("letters").alias("y"),
+                          F.explode(probe_keys(edits)).alias("key"))
+    near = (F.col("a") != F.col("b")) & counts_fit("x", "y", edits)
+    return (index.join(probes, (index["key"] == probes["key"]) & near)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``hash, other``: pairs of different lines at most ``edits`` apart, in
     both directions.  ``lines``: distinct lines as ``hash, line``."""
-    long_ = lines.where(F.char_length("line") >= MIN_CHARS)
-    index = long_.select(F.col("hash").alias("a"), F.explode(index_keys(F.col("line"), edits)).alias("key"))
-    probes = long_.select(F.col("hash").alias("b"), F.explode(probe_keys(F.col("line"), edits)).alias("key"))
-    pairs = index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"),
-                                                             F.greatest("a", "b").alias("b")).distinct()
-    letters = long_.select("hash", F.split("line", "").alias("letters"))
-    close = (pairs.join(letters.select(F.col("hash").alias("a"), F.col("letters").alias("x")), "a")
-             .join(letters.select(F.col("hash").alias("b"), F.col("letters").alias("y")), "b")
+    long_ = lines.withColumn("n_chars", F.char_length("line")).where(F.col("n_chars") >= MIN_CHARS)
+    close = (candidate_pairs(long_, edits)
+             .join(lines.select(F.col("hash").alias("a"), F.col("line").alias("x")), "a")
+             .join(lines.select(F.col("hash").alias("b"), F.col("line").alias("y")), "b")
              .where(within_edits("x", "y", edits)).select("a", "b"))
     return close.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
                         .alias("p")).select(F.col("p.a").alias("hash"), F.col("p.b").alias("other"))
@@ -128,6 +156,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, copy_share: flo
     place = F.struct("doc", "pos")
     distinct = lines.groupBy("hash").agg(F.first("line").alias("line"), F.min(place).alias("first"),
                                          F.count("*").alias("n"))
+    path = new_run_dir(docs.sparkSession, "lines")
+    distinct.write.parquet(path)
+    distinct = docs.sparkSession.read.parquet(path)
     near = (near_lines(distinct.select("hash", "line"), edits)
             .join(distinct.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
             .groupBy("hash").agg(F.min("other_first").alias("other_first")))
