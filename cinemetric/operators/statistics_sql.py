@@ -43,3 +43,12 @@ SELECT uid, count(*) AS ratings, count(DISTINCT mid) AS movies, avg(score) AS av
        count(DISTINCT strftime(make_timestamp(timestamp * 1000000), '%Y%m')) AS active_months
 FROM ratings GROUP BY uid
 """
+
+GENRE_TRENDS_BY_MONTH_SQL = f"""
+WITH g(genre) AS (VALUES {_GENRE_VALUES}),
+mem AS (SELECT DISTINCT g.genre, m.mid FROM movies m
+        JOIN g ON contains(lower(m.genres), lower(g.genre)))
+SELECT CAST(strftime(make_timestamp(timestamp * 1000000), '%Y%m') AS INTEGER) AS yearMonth, genre,
+       count(*) AS count, count(DISTINCT uid) AS raters, avg(score) AS avgScore
+FROM ratings JOIN mem USING (mid) GROUP BY 1, 2
+"""

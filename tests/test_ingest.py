@@ -10,6 +10,7 @@ from cinemetric.plans import ingest
 from cinemetric.plans import ingest_sql as iq
 from cinemetric.plans.catalog import read_search_documents
 from cinemetric.sources.store import Store
+from cinemetric.sources.tables import MOVIES
 from tests.conftest import assert_matches_sql, data_root, duck, rows_of
 
 
@@ -42,6 +43,26 @@ def test_merge_movie_drop(spark, data, tmp_path):
     assert rows_of(again) == first
 
 
+def test_merged_deliveries_add_up(spark, tmp_path):
+    """Two small deliveries, made up for the test, go into one store."""
+    schema = "line_id long, file string, line_no long, line string"
+    movies = spark.createDataFrame([(1, *["old"] * 9)], MOVIES)
+    store = str(tmp_path / "store")
+    for day, line in (("1", "2^first^^^^^^^^x"), ("2", "3^second^^^^^^^^x")):
+        root = str(tmp_path / day)
+        movies.write.parquet(f"{root}/movies.parquet")
+        spark.createDataFrame([(1, f"{day}/movies.csv", 1, line)], schema).write.parquet(f"{root}/drop_lines.parquet")
+        merged = ingest.merge_movie_drop(spark, root, store)
+    assert {(r.mid, r.name) for r in merged.collect()} == {(1, "old"), (2, "first"), (3, "second")}
+
+
+def test_first_refresh_creates_the_corpus(spark, tmp_path):
+    d = os.path.join(data_root(), "odd")
+    corpus = str(tmp_path / "new" / "corpus")
+    changed = ingest.refresh_search_documents(spark, d, corpus).count()
+    assert read_search_documents(spark, corpus).count() >= changed > 0
+
+
 def test_append_rating_drop_exactly_once(spark, data, tmp_path):
     d, con = data
     store = str(tmp_path / "r")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinemetric.operators import statistics as st
 from cinemetric.operators import statistics_sql as sq
 from cinemetric.sources.tables import read_table
-from tests.conftest import assert_matches_sql, duck
+from tests.conftest import assert_matches_sql, duck, rows_of
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -117,3 +117,20 @@ def test_user_activity(spark, data):
     d, con = data
     assert_matches_sql(st.user_activity(read_table(spark, d, "ratings")), con,
                        sq.RATING_ACTIVITY_BY_USER_SQL)
+
+
+def test_genre_trends_by_month(spark, data):
+    d, con = data
+    trends = st.genre_trends_by_month(read_table(spark, d, "movies"), read_table(spark, d, "ratings"))
+    assert_matches_sql(trends, con, sq.GENRE_TRENDS_BY_MONTH_SQL)
+    assert spark.sql("SELECT yearMonth, mid, score FROM monthly_ratings").count() == \
+        read_table(spark, d, "ratings").count()
+
+
+def test_genre_tops_are_published(spark, data, tmp_path):
+    d, _ = data
+    from cinemetric.plans import statistics as plans
+    got = plans.genre_top_movies_nested(spark, d, str(tmp_path))
+    want = st.genre_top_movies_nested(read_table(spark, d, "movies"), read_table(spark, d, "ratings"))
+    assert rows_of(got) == rows_of(want)
+    assert spark.read.parquet(str(tmp_path / "GenresTopMovies")).columns == ["genres", "recs"]
