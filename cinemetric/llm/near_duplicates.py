@@ -24,6 +24,8 @@ ship_by_value(__name__)
 BANDS, BAND_VALUES = 20, 4
 # Members of a large band, on average, that all its others are compared with.
 PIVOTS = 4
+# Numbers of 64 bits in a parity sketch.
+SKETCH_LONGS = 8
 
 
 def shingle_sets(texts, size: int) -> Iterator[np.ndarray]:
@@ -48,6 +50,17 @@ def set_key(shingles: np.ndarray) -> int | None:
     return int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)) if len(shingles) else None
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of shingles falls on them.
+
+    Each shingle that only one of two sets has changes one bit, so the sketches
+    of two sets differ in no more bits than the sets have such shingles.
+    """
+    bits = 64 * SKETCH_LONGS
+    counts = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def band_hashes(shingles: np.ndarray, factors: np.ndarray) -> list[int]:
     """One hash for each band of the min-max signature."""
     low, high = np.full(len(factors), 2**64 - 1, np.uint64), np.zeros(len(factors), np.uint64)
@@ -75,12 +88,13 @@ def _features(size: int):
 
 
 def _sets(size: int):
-    @F.pandas_udf("key long, shingles array<long>")
+    @F.pandas_udf("key long, shingles array<long>, sketch array<long>")
     def sets(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             found = list(shingle_sets(batch, size))
             yield pd.DataFrame({"key": pd.array([set_key(s) for s in found], "Int64"),
-                                "shingles": [s.view(np.int64) for s in found]})
+                                "shingles": [s.view(np.int64) for s in found],
+                                "sketch": [parity_sketch(s) for s in found]})
 
     return sets
 
@@ -124,7 +138,7 @@ def _find_links(docs: DataFrame, rows: DataFrame, members: DataFrame, percent: i
     """
     candidates = members.select("key").distinct().join(rows.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "key")
     sets = (docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-            .select(_sets(size)("text").alias("s")).select("s.key", "s.shingles")
+            .select(_sets(size)("text").alias("s")).select("s.*")
             .where("key is not null").dropDuplicates(["key"]).checkpoint())
     chosen = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) * F.col("size") < PIVOTS << 30
     pairs = (members.alias("x").join(members.where(chosen).alias("y"), "band").where("x.key <> y.key")
@@ -144,6 +158,12 @@ def _sizes_fit(x: str, y: str, percent: int) -> Column:
     return F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
 
+def _sketches_fit(percent: int) -> Column:
+    """Whether the sketches of ``x`` and ``y`` allow them to share ``percent`` of their union."""
+    apart = [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_LONGS)]
+    return sum(apart[1:], apart[0]) * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets share at least ``percent`` of their union."""
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
@@ -152,11 +172,12 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that can be linked; ``sets``: ``key, group, shingles``.
+    """Pairs of different groups that can be linked; ``sets``: ``key, group, shingles, sketch``.
 
     Two linked sets miss at most a fixed part of each other, so they share one
     of that many of their rarest shingles.  An edited copy has its edits among
-    these: it meets only the copies with the same edits.
+    these: it meets only the copies with the same edits.  Sketches rule out most
+    pairs that are too different before the join gives them out.
     """
     n = F.size("shingles")
     tokens = sets.select("key", "group", n.alias("n"), F.explode("shingles").alias("shingle"))
@@ -166,9 +187,10 @@ def _rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1)
             .select("shingle", "key", "group", "n"))
     across = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rare = rare.join(across.select("shingle"), "shingle", "left_semi").checkpoint()
+    rare = (rare.join(across.select("shingle"), "shingle", "left_semi")
+            .join(sets.select("key", "sketch"), "key").checkpoint())
     return (rare.alias("x").join(rare.alias("y"), "shingle").where("x.group < y.group")
-            .where(_sizes_fit("x.n", "y.n", percent))
+            .where(_sizes_fit("x.n", "y.n", percent) & _sketches_fit(percent))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
 
 
