@@ -9,6 +9,8 @@ distance, banded to k, decides on the rest.  Everything is made of SQL functions
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ MAX_EDITS = 2
 # Shorter lines are repetitions only if they are equal.
 MIN_CHARS = 24
 # Frequent letters, whose counts tell most different lines apart.
-COUNTED = "aeinorst"
+COUNTED = "etaoinshrdlcumgp"
 # A document of which more than this share repeats other documents is a copy
 # of a document, not one with repeated lines: it stays whole.
 COPY_SHARE = 0.2
@@ -57,18 +59,18 @@ def probe_keys(edits: int = MAX_EDITS) -> Column:
 
 
 def letter_counts() -> Column:
-    """Counts of the ``COUNTED`` letters in a ``line``, one byte each."""
+    """Counts of the ``COUNTED`` letters in a ``line``, modulo 16, four bits each."""
     size = F.octet_length("line")
-    counts = [F.shiftleft((size - F.octet_length(F.replace("line", F.lit(c)))).cast("long") % 256, 8 * i)
+    counts = [F.shiftleft((size - F.octet_length(F.replace("line", F.lit(c)))).cast("long") % 16, 4 * i)
               for i, c in enumerate(COUNTED)]
-    return sum(counts[1:], counts[0])
+    return reduce(Column.bitwiseOR, counts)
 
 
 def counts_fit(x: str, y: str, edits: int = MAX_EDITS) -> Column:
     """Whether letter counts allow so few edits: each changes two counts by one at most."""
-    apart = [F.abs(F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
-                   - F.shiftrightunsigned(y, 8 * i).bitwiseAND(F.lit(255))) for i in range(len(COUNTED))]
-    apart = [F.least(d, 256 - d) for d in apart]
+    apart = [F.abs(F.shiftrightunsigned(x, 4 * i).bitwiseAND(F.lit(15))
+                   - F.shiftrightunsigned(y, 4 * i).bitwiseAND(F.lit(15))) for i in range(len(COUNTED))]
+    apart = [F.least(d, 16 - d) for d in apart]
     return sum(apart[1:], apart[0]) <= 2 * edits
 
 
