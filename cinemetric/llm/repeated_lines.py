@@ -118,10 +118,15 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line")))
 
 
+def measure_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``n_chars`` and, for lines long enough to compare, ``letters``."""
+    return (lines.withColumn("n_chars", F.char_length("line"))
+            .withColumn("letters", F.when(F.col("n_chars") >= MIN_CHARS, letter_counts())))
+
+
 def candidate_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``a, b``: hashes of different lines that share a segment and have nearly
     the same letters; among them are all lines at most ``edits`` apart."""
-    lines = lines.withColumn("letters", letter_counts())
     index = lines.select(F.col("hash").alias("a"), F.col("letters").alias("x"),
                          F.explode(index_keys(edits)).alias("key"))
     probes = lines.select(F.col("hash").alias("b"), F.col("letters").alias("y"),
@@ -133,9 +138,8 @@ def candidate_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``hash, other``: pairs of different lines at most ``edits`` apart, in
-    both directions.  ``lines``: distinct lines as ``hash, line``."""
-    long_ = lines.withColumn("n_chars", F.char_length("line")).where(F.col("n_chars") >= MIN_CHARS)
-    close = (candidate_pairs(long_, edits)
+    both directions.  ``lines``: measured distinct lines with their ``hash``."""
+    close = (candidate_pairs(lines.where(F.col("n_chars") >= MIN_CHARS), edits)
              .join(lines.select(F.col("hash").alias("a"), F.col("line").alias("x")), "a")
              .join(lines.select(F.col("hash").alias("b"), F.col("line").alias("y")), "b")
              .where(within_edits("x", "y", edits)).select("a", "b"))
@@ -159,9 +163,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, copy_share: flo
     distinct = lines.groupBy("hash").agg(F.first("line").alias("line"), F.min(place).alias("first"),
                                          F.count("*").alias("n"))
     path = new_run_dir(docs.sparkSession, "lines")
-    distinct.write.parquet(path)
+    measure_lines(distinct).write.parquet(path)
     distinct = docs.sparkSession.read.parquet(path)
-    near = (near_lines(distinct.select("hash", "line"), edits)
+    near = (near_lines(distinct, edits)
             .join(distinct.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
             .groupBy("hash").agg(F.min("other_first").alias("other_first")))
     repeated = (distinct.select("hash", "first", "n").join(near, "hash", "left")
