@@ -188,15 +188,21 @@ def windowed_counts_feed(messages: DataFrame, out: str, window: str = "1 hour",
             .outputMode("append").start())
 
 
+def _newest(rows: set, k: int) -> list:
+    """The k newest of ``(mid, score, timestamp)`` rows."""
+    return sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[:k]
+
+
 def _recent_state_fn(k: int) -> Callable:
     def keep_newest(key, pdfs, state):
-        # At most k held rows plus the batch's new rows: plain tuples are
-        # cheaper than pandas operations for groups this small.
+        # Cut to k after each Arrow batch, so a busy user's rows never pile up.
+        # Plain tuples are cheaper than pandas operations for groups this small.
         rows = {tuple(r) for r in state.get[0]} if state.exists else set()
         for pdf in pdfs:
             rows.update(zip(pdf["mid"].tolist(), pdf["score"].tolist(),
                             pdf["timestamp"].tolist()))
-        top = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[:k]
+            rows = set(_newest(rows, k))
+        top = _newest(rows, k)
         state.update((top,))
         yield pd.DataFrame({"uid": [key[0]] * len(top), "rank": list(range(1, len(top) + 1)),
                             "mid": [r[0] for r in top], "score": [r[1] for r in top],
@@ -214,9 +220,9 @@ def _live_state_fn(k: int) -> Callable:
             rows, seen = set(), set()
         for pdf in pdfs:
             batch = list(zip(pdf["mid"].tolist(), pdf["score"].tolist(), pdf["timestamp"].tolist()))
-            rows.update(batch)
+            rows = set(_newest(rows.union(batch), k))
             seen.update(m for m, _, _ in batch)
-        top = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[:k]
+        top = _newest(rows, k)
         state.update((top, sorted(seen)))
         n, m = len(top), len(seen)
         yield pd.DataFrame({
