@@ -22,9 +22,6 @@ MAX_EDITS = 2
 MIN_CHARS = 24
 # Frequent letters, whose counts tell most different lines apart.
 COUNTED = "etaoinshrdlcumgp"
-# A document of which more than this share repeats other documents is a copy
-# of a document, not one with repeated lines: it stays whole.
-COPY_SHARE = 0.2
 
 
 def _segments(n: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -147,16 +144,14 @@ def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
                         .alias("p")).select(F.col("p.a").alias("hash"), F.col("p.b").alias("other"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, copy_share: float = COPY_SHARE) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """The documents without lines that repeat an earlier one; adds
     ``n_lines_dropped`` (a column of this name is replaced).
 
     A line is repeated if an equal line, or one within ``edits`` edits, comes
-    earlier in the order of document ids and lines.  Lines that repeat other
-    documents stay where they make up more than ``copy_share`` of a document's
-    characters: that is a copy, and a matter of whole documents.  Documents keep
-    their rows even if no line is left.  Blank lines stay.  Null and empty
-    texts stay as they are; so do texts without an id.
+    earlier in the order of document ids and lines, however much of a document
+    that is.  Documents keep their rows even if no line is left.  Blank lines
+    stay.  Null and empty texts stay as they are; so do texts without an id.
     """
     lines = text_lines(docs.where("doc_id is not null"))
     place = F.struct("doc", "pos")
@@ -171,20 +166,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, copy_share: flo
     repeated = (distinct.select("hash", "first", "n").join(near, "hash", "left")
                 .where("n > 1 or other_first < first")
                 .select("hash", F.least("first", "other_first").alias("first")))
-    own = F.col("first.doc") == F.col("doc")
-    dropped = (lines.select("doc", "pos", "hash", F.char_length("line").alias("chars")).join(repeated, "hash")
-               .where(place > F.col("first"))
-               .groupBy("doc").agg(F.collect_list(F.when(own, F.col("pos"))).alias("own"),
-                                   F.collect_list(F.when(~own, F.col("pos"))).alias("others"),
-                                   F.sum(F.when(~own, F.col("chars")).otherwise(0)).alias("chars"))
+    dropped = (lines.select("doc", "pos", "hash").join(repeated, "hash").where(place > F.col("first"))
+               .groupBy("doc").agg(F.collect_set("pos").alias("lines_gone"))
                .select(F.col("doc.doc_id").alias("dropped_id"), F.col("doc.text_hash").alias("dropped_hash"),
-                       "own", "others", "chars"))
+                       "lines_gone"))
     joined = docs.drop("n_lines_dropped").join(
         dropped, (F.col("doc_id") == F.col("dropped_id")) & (F.xxhash64("text") == F.col("dropped_hash")), "left")
-    gone = F.when(F.col("chars") > copy_share * F.char_length("text"), F.col("own")).otherwise(
-        F.concat("own", "others"))
     kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> not array_contains(lines_gone, i)), '\n')")
-    return (joined.withColumn("lines_gone", gone)
-            .withColumn("text", F.when(F.size("lines_gone") > 0, kept).otherwise(F.col("text")))
+    return (joined.withColumn("text", F.when(F.size("lines_gone") > 0, kept).otherwise(F.col("text")))
             .withColumn("n_lines_dropped", F.coalesce(F.size("lines_gone"), F.lit(0)))
             .select(*[c for c in docs.columns if c != "n_lines_dropped"], "n_lines_dropped"))
