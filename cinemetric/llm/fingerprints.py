@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from cinemetric.session import checkpoint_root
 
+# Sentences longer than this are cut into pieces of about so many words.
+LONG_CHARS, PIECE_WORDS = 100, 8
+# Words end after anything but ASCII letters and digits, which makes words of
+# the signs of scripts without spaces; after 32 such letters, each is a word.
+_WORD_ENDS = r"(?<=\W)|(?<=\w{32})"
 # Cells per table in a fingerprint's text form.
 TEXT_CELLS = 4
 # Turns in which each of the three tables in order gives up its lone digests.
@@ -25,13 +30,36 @@ TABLES = 3
 _TABLE_BITS = 20
 
 
+def _short_pieces(part: Column) -> Column:
+    """A long part in pieces of about ``PIECE_WORDS`` words.
+
+    Whether a piece ends after a word depends on this word and the two before
+    it alone, so an edit leaves the pieces around it as they were.  A word that
+    equals one of the two before it ends a piece, too, so that endless
+    repetitions are cut as well.
+    """
+    def end(words: Column, i: Column) -> Column:
+        word, last, second = (F.get(words, i - back) for back in range(3))
+        chosen = F.pmod(F.xxhash64(word, last, second), F.lit(PIECE_WORDS)) == 0
+        return chosen | word.eqNullSafe(last) | word.eqNullSafe(second)
+
+    def marked(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.when(end(words, i), F.concat(word, F.lit("\n"))).otherwise(word))
+
+    # a variable of a function is computed once, an expression wherever it stands
+    return F.split(F.array_join(F.transform(F.array(F.split(part, _WORD_ENDS)), marked)[0], ""), "\n")
+
+
 def paragraph_digests(text: str) -> Column:
     """Distinct 64-bit digests of the paragraphs of a text (null: none).
 
-    Paragraphs end at line ends, and long ones at the ends of sentences, so
-    that a text of one line has parts to tell apart, too.
+    Paragraphs end at line ends and at the ends of sentences.  What is still
+    longer than ``LONG_CHARS`` is cut at places that its words choose, so that
+    every text has parts to tell apart.
     """
     parts = F.split(F.coalesce(F.col(text), F.lit("")), r"\n+|(?<=[.!?])\s+")
+    parts = F.flatten(F.transform(parts, lambda p: F.when(F.char_length(p) > LONG_CHARS, _short_pieces(p))
+                                  .otherwise(F.array(p))))
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
