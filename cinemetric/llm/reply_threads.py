@@ -94,7 +94,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``message_id`` (a number that grows with time) and
     ``text``.  A quoted passage stands for the latest earlier message that
-    wrote it; of several the surest match wins, then the latest message.  The parent is null for
+    wrote it.  The shallowest quote level with such a message decides; there
+    the surest match wins, then the latest message.  The parent is null for
     messages that quote no earlier message.
     """
     checkpoint_root(messages.sparkSession)
@@ -108,7 +109,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     passages = (messages.select("message_id", F.explode(F.transform(F.array(quote_levels("text")), of_level)[0]).alias("l"))
                 .select("message_id", "l.level", F.explode("l.found").alias("p"))
-                .select("message_id", "level", "p.hash", "p.weight").where("level < 2").checkpoint())
+                .select("message_id", "level", "p.hash", "p.weight").checkpoint())
     best = (latest_writers(passages).groupBy("message_id")
             .agg(F.max(F.struct(-F.col("level"), "weight", "parent_id")).alias("best")))
     return (messages.select("message_id").distinct().join(best, "message_id", "left")
