@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ MAX_LOST = 0.5
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _SYMBOLS = b"#*$%&|<>"
+_ASCII = bytes(range(128))
+_LETTERS = string.ascii_letters.encode()
 _WHITE = " \t\n\x0b\x0c\r"
 _SEPARATORS = re.compile(r"[|»›·•>]")
 _MARKS = re.compile(r"[#*$%&<>{}\\^~=_]")
@@ -32,6 +35,13 @@ _BOILERPLATE = re.compile(
     re.IGNORECASE)
 
 
+def count_letters(line: str) -> int:
+    """Letters of any script; those of ASCII, the most, are counted at once."""
+    data = line.encode()
+    letters = len(data) - len(data.translate(None, _LETTERS))
+    return letters if line.isascii() else letters + sum(map(str.isalpha, data.translate(None, _ASCII).decode()))
+
+
 def line_fault(line: str) -> str | None:
     """The rule that a line fails, or None: ``navigation`` (a row of menu
     items), ``punctuation`` (symbols or exclamation marks all over, hardly a
@@ -41,7 +51,7 @@ def line_fault(line: str) -> str | None:
         return "navigation"
     if len(_MARKS.findall(line)) > max(2, 0.5 * n) or line.count("!") > max(3, 0.5 * n):
         return "punctuation"
-    if len(line) >= 8 and sum(map(str.isalpha, line[:400])) < 0.4 * len(line[:400]):
+    if len(line) >= 8 and count_letters(line) < 0.4 * len(line):
         return "punctuation"
     if n <= 30 and _BOILERPLATE.search(line):
         return "boilerplate"
