@@ -25,7 +25,8 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int |
     return ranked if k is None else ranked.where(F.col(rank_col) <= k)
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                rank_type: str = "int") -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them to one task.
 
     A window without PARTITION BY would pull the whole table into a single
@@ -50,7 +51,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         .alias("_off"))
     pos = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (sorted_df.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + pos + 1).cast("int"))
+            .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + pos + 1).cast(rank_type))
             .drop("_pid", "_mono", "_off"))
 
 
