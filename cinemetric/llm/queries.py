@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm import bpe, fingerprints, near_duplicates, packing, quality, repeated_lines, toxicity, url_filter
+from cinemetric.llm import bpe, fingerprints, importance, near_duplicates, packing, quality, repeated_lines, sharding
+from cinemetric.llm import source_audit, toxicity, url_filter
 from cinemetric.llm.token_counts import token_counter
 from cinemetric.session import checkpoint_root
 
@@ -124,3 +125,24 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity.scorer(spark, toxicity.train(docs, labels.where(~held_out)))
     return (docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int")))
+
+
+def shard_evenly(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in eight shards of nearly equal bytes.
+
+    Shards are balanced for this number of them, so there is no place that
+    would still hold with one shard more: ``grown_shard`` is null.
+    """
+    placed = sharding.shard_documents(_documents(spark, folder), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence of the vocabulary of every source, by language."""
+    return source_audit.audit_sources(_documents(spark, folder), min_docs=3, top=200)
+
+
+def resample_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenth of the longer documents drawn for their likeness to the benchmark texts."""
+    return importance.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), percent=10)
