@@ -55,6 +55,33 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
             .drop("_pid", "_mono", "_off"))
 
 
+def first_unseen(lists: DataFrame, readers: DataFrame, seen: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` first entries of a shared list that each reader hasn't seen.
+
+    ``lists`` holds ``list, position, mid`` (positions from 1, without gaps)
+    and further columns, ``readers`` holds ``uid, list`` and ``seen`` holds
+    ``uid, mid``.  Returns ``uid, rank`` and the columns of ``lists`` but for
+    the first two.
+
+    A reader's places follow from the positions of the movies seen: they are
+    the ``k`` first positions that are left.  So the rows handled are the seen
+    movies and the result, not readers times movies, even for someone who has
+    seen the whole head of a list.
+    """
+    met = (readers.join(seen.select("uid", "mid").distinct(), "uid")
+           .join(lists.select("list", "mid", "position"), ["list", "mid"])
+           .withColumn("nth", F.row_number().over(Window.partitionBy("uid", "list").orderBy("position")))
+           # With k unseen ones before it, a seen movie no longer matters.
+           .where(F.col("position") - F.col("nth") < k)
+           .groupBy("uid", "list").agg(F.collect_list(F.col("position").cast("int")).alias("skipped")))
+    skipped = F.coalesce("skipped", F.array().cast("array<int>"))
+    left = F.slice(F.array_except(F.sequence(F.lit(1), F.size(skipped) + k), skipped), 1, k)
+    places = (readers.join(met, ["uid", "list"], "left")
+              .select("uid", "list", F.posexplode(left).alias("rank", "position")))
+    return (places.join(lists, ["list", "position"]).withColumn("rank", F.col("rank") + 1)
+            .select("uid", "rank", *[c for c in lists.columns if c not in ("list", "position")]))
+
+
 def nest_recs(flat: DataFrame, key: str, item: str = "mid", score: str = "score",
               rank_col: str = "rank", out: str = "recs") -> DataFrame:
     """Collect ranked rows into one ``array<struct<mid, score>>`` per key, in

@@ -18,7 +18,7 @@ FROM p WHERE score > 0.3
 USER_RECS_FROM_VECTORS_SQL = f"""
 WITH m AS (SELECT vec_id AS mid, CAST(embedding AS DOUBLE[]) AS e FROM embeddings WHERE {_USABLE}),
 u AS (SELECT vec_id AS uid, list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * 4) AS e
-      FROM embeddings WHERE vec_id < 100 AND {_USABLE}),
+      FROM embeddings WHERE {_USABLE}),
 p AS (SELECT u.uid, m.mid, round(list_dot_product(u.e, m.e), 6) AS score
       FROM u JOIN m ON len(u.e) = len(m.e)),
 r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS rank

@@ -40,11 +40,15 @@ EMBEDDINGS = T.StructType([
     T.StructField("vec_id", _L),
     T.StructField("embedding", T.ArrayType(T.FloatType())),
     T.StructField("label", T.IntegerType())])
+USER_PROFILES = T.StructType([
+    T.StructField("uid", _L), T.StructField("gender", _S),
+    T.StructField("birth_year", _L), T.StructField("occupation", _S)])
 
 SCHEMAS = {
     "movies": MOVIES, "ratings": RATINGS, "tags": TAGS, "users": USERS,
     "rating_log": RATING_LOG, "drop_lines": DROP_LINES,
     "search_queries": SEARCH_QUERIES, "embeddings": EMBEDDINGS,
+    "user_profiles": USER_PROFILES,
 }
 
 

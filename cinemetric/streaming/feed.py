@@ -83,8 +83,11 @@ def distinct_ratings(messages: DataFrame) -> DataFrame:
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """``seq, arrived, uid, mid, score, timestamp``: one row per distinct
     accepted rating with its first delivery."""
-    acc = accepted_messages(messages)
-    return (acc.groupBy(*RATING_KEY).agg(F.min(F.struct("seq", "arrived")).alias("first"))
+    return _first_of(accepted_messages(messages))
+
+
+def _first_of(deliveries: DataFrame) -> DataFrame:
+    return (deliveries.groupBy(*RATING_KEY).agg(F.min(F.struct("seq", "arrived")).alias("first"))
             .select(F.col("first.seq").alias("seq"), F.col("first.arrived").alias("arrived"),
                     *RATING_KEY))
 
@@ -115,20 +118,19 @@ def ingest_feed(messages: DataFrame, out: str, once: bool = True) -> StreamingQu
     """Append each distinct accepted rating once, with its first delivery, to
     ``{out}/ratings`` (partitioned by batch id).
 
-    State per rating key: its first ``(seq, arrived)`` and the times of the
-    first and the latest batch that had it.  A key is new when the two times are
-    equal, whatever the order in which files arrive.  Spark keeps a batch's time
-    in its log, so a replayed batch publishes the same rows again, under the
-    same batch id.  If a lower seq of a published rating turns up later, the
-    published row stays.
+    State per rating key: its first delivery with the time of the batch that
+    had it, and the time of the latest batch with the key.  A row is published
+    when the two times are equal: the key is new, or files came out of order and
+    an earlier delivery turned up.  ``published_ratings`` reads the first one.
+    Spark keeps a batch's time in its log, so a replayed batch publishes the same
+    rows again, under the same batch id.
     """
     acc = accepted_messages(messages).withColumn("batch_time", F.current_timestamp())
-    state = acc.groupBy(*RATING_KEY).agg(F.min(F.struct("seq", "arrived")).alias("first"),
-                                         F.min("batch_time").alias("first_time"),
+    state = acc.groupBy(*RATING_KEY).agg(F.min(F.struct("seq", "arrived", "batch_time")).alias("first"),
                                          F.max("batch_time").alias("last_time"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.where("first_time = last_time")
+        (batch.where("first.batch_time = last_time")
          .select(F.col("first.seq").alias("seq"), F.col("first.arrived").alias("arrived"),
                  *RATING_KEY, F.lit(batch_id).alias("batch"))
          .write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch")
@@ -138,6 +140,12 @@ def ingest_feed(messages: DataFrame, out: str, once: bool = True) -> StreamingQu
             .foreachBatch(publish).start())
 
 
+def published_ratings(spark: SparkSession, out: str) -> DataFrame:
+    """The ratings that ``ingest_feed`` wrote to ``out``, one row each with the
+    first of its published deliveries."""
+    return _first_of(spark.read.parquet(f"{out}/ratings"))
+
+
 def quarantine_feed(messages: DataFrame, out: str, once: bool = True) -> StreamingQuery:
     """Write rejected messages with their reason to ``{out}/rejected``; the
     file sink's log makes the output exactly once across restarts."""

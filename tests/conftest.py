@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("movies", "ratings", "tags", "users", "rating_log", "drop_lines",
-          "search_queries", "embeddings")
+          "search_queries", "embeddings", "user_profiles")
 
 
 def data_root() -> str:

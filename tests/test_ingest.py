@@ -98,6 +98,9 @@ def test_refresh_statistics_incremental(spark, data, tmp_path):
     assert_matches_sql(df, con, iq.REFRESH_STATISTICS_INCREMENTAL_SQL)
     again = ingest.refresh_statistics_incremental(spark, d, store)
     assert_matches_sql(again, con, iq.REFRESH_STATISTICS_INCREMENTAL_SQL)
+    published = Store(spark, store).read("RateMoreMovies").orderBy("rank").collect()
+    assert [r["rank"] for r in published] == list(range(1, len(published) + 1))
+    assert published == sorted(published, key=lambda r: (-r["count"], r.mid))
 
 
 def test_refresh_search_documents(spark, data, tmp_path):

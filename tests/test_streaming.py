@@ -139,3 +139,15 @@ def test_feed_ingest_keeps_ratings_of_files_out_of_order(spark, tmp_path):
         ingest_feed(messages, out).awaitTermination()
     published = spark.read.parquet(f"{out}/ratings")
     assert sorted(r.uid for r in published.collect()) == [*range(1, 11), *range(100, 110)]
+
+
+def test_an_earlier_delivery_that_turns_up_late_is_the_first(spark, tmp_path):
+    """Messages made up for the test; the file with the first delivery comes last but one."""
+    from cinemetric.streaming.feed import ingest_feed, published_ratings
+    schema = "seq long, arrived timestamp, line string"
+    source, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for seq in (9, 2, 5):
+        spark.createDataFrame([(seq, None, "1|7|4.0|1700000000")], schema).write.mode("append").parquet(source)
+        messages = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        ingest_feed(messages, out).awaitTermination()
+    assert [r.seq for r in published_ratings(spark, out).collect()] == [2]
