@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.text import strip_controls
 from cinemetric.operators.ranking import first_unseen, top_k
+from cinemetric.session import checkpoint_root
 
 LIKED_FROM = 3.5
 
 # Movies of one user that are paired with each other in one place.
 FAN_PIECE = 1_000
+# Pairs that one task makes, on average.
+PAIRS_A_TASK = 20_000_000
 
 
 def fans(ratings: DataFrame) -> DataFrame:
@@ -34,12 +37,17 @@ def shared_fans(fans: DataFrame, min_shared: int, piece: int = FAN_PIECE) -> Dat
     """
     known = fans.groupBy("mid").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared)
     liked = fans.join(known, "mid", "left_semi")
-    pieces = liked.groupBy("uid").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
+    sizes = liked.groupBy("uid").agg(F.count("*").alias("n"))
+    pieces = sizes.select("uid", F.ceil(F.col("n") / piece).cast("int").alias("pieces"))
+    # The joined rows are few and their pairs many, so the pairs set the number of tasks.
+    pairs = sizes.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
+    tasks = max(fans.sparkSession.sparkContext.defaultParallelism, int(pairs / 2 / PAIRS_A_TASK))
     dealt = liked.join(pieces, "uid").withColumn("own", F.pmod(F.xxhash64("mid"), "pieces").cast("int"))
     left = dealt.select("uid", F.col("mid").alias("a"), F.col("own").alias("p"),
                         F.explode(F.sequence("own", F.col("pieces") - 1)).alias("q"))
     right = dealt.select("uid", F.col("mid").alias("b"), F.col("own").alias("q"),
                          F.explode(F.sequence(F.lit(0), "own")).alias("p"))
+    left, right = (side.repartition(tasks, "uid", "p", "q") for side in (left, right))
     return (left.join(right, ["uid", "p", "q"]).where((F.col("p") < F.col("q")) | (F.col("a") < F.col("b")))
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared))
@@ -48,9 +56,10 @@ def shared_fans(fans: DataFrame, min_shared: int, piece: int = FAN_PIECE) -> Dat
 def co_liked_movies(ratings: DataFrame, min_shared: int = 5, k: int = 20) -> DataFrame:
     """``mid, rank, other_mid, shared, score``: movies that share most fans with
     a movie, in relation to the fans of both (cosine of the two fan sets)."""
-    liked = fans(ratings)
-    pairs = shared_fans(liked, min_shared)
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
+    checkpoint_root(ratings.sparkSession)
+    liked = fans(ratings).checkpoint()
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = shared_fans(liked, min_shared).select("shared", ways.alias("way")).select("way.*", "shared")
     sizes = liked.groupBy("mid").agg(F.count("*").alias("n"))
     scored = (both.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
               .select(F.col("a").alias("mid"), F.col("b").alias("other_mid"), "shared",

@@ -13,17 +13,17 @@ driver except single progress numbers.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from cinemetric.functions.text import parse_finite_double, parse_int32
 from cinemetric.functions.time import year_month
 from cinemetric.sources.tables import RATING_LOG
-from cinemetric.session import ship_by_value
+from cinemetric.session import RECOMMENDED_CONF, ship_by_value
 
 ship_by_value(__name__)
 
@@ -196,7 +196,7 @@ def windowed_counts_feed(messages: DataFrame, out: str, window: str = "1 hour",
             .outputMode("append").start())
 
 
-def _newest(rows: set, k: int) -> list:
+def _newest(rows: Iterable, k: int) -> list:
     """The k newest of ``(mid, score, timestamp)`` rows."""
     return sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[:k]
 
@@ -218,27 +218,45 @@ def _recent_state_fn(k: int) -> Callable:
     return keep_newest
 
 
-def _live_state_fn(k: int) -> Callable:
-    def keep_recent_and_seen(key, pdfs, state):
-        # Per user: the k newest distinct feed ratings and every rated movie.
-        if state.exists:
-            held, seen = state.get
-            rows, seen = {tuple(r) for r in held}, set(seen)
-        else:
-            rows, seen = set(), set()
-        for pdf in pdfs:
-            batch = list(zip(pdf["mid"].tolist(), pdf["score"].tolist(), pdf["timestamp"].tolist()))
-            rows = set(_newest(rows.union(batch), k))
-            seen.update(m for m, _, _ in batch)
-        top = _newest(rows, k)
-        state.update((top, sorted(seen)))
+class LiveHistory(StatefulProcessor):
+    """Per user: the ``k`` newest stored ratings, the ``k`` newest distinct ones
+    of the feed, and every movie rated in either.
+
+    The state starts with the stored history, one row a user.  For users with
+    new messages it gives out their ``k`` newest ratings and the rated movies.
+    """
+
+    OUTPUT = "uid bigint, kind string, rank int, mid bigint, score double, timestamp bigint"
+
+    def __init__(self, k: int):
+        self.k = k
+
+    def init(self, handle) -> None:
+        ratings = "array<struct<mid:bigint,score:double,timestamp:bigint>>"
+        self.history = handle.getValueState("history", f"stored {ratings}, fed {ratings}, seen array<bigint>")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        row = initialState.iloc[0]
+        self.history.update(([tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in row["stored"]], [],
+                             [int(mid) for mid in row["seen"]]))
+
+    def handleInputRows(self, key, rows, timerValues):
+        stored, fed, seen = self.history.get() or ([], [], [])
+        stored, fed, seen = [tuple(r) for r in stored], {tuple(r) for r in fed}, set(seen)
+        for batch in rows:
+            fed.update(zip(batch["mid"].tolist(), batch["score"].tolist(), batch["timestamp"].tolist()))
+            seen.update(batch["mid"].tolist())
+            fed = set(_newest(fed, self.k))
+        self.history.update((stored, list(fed), sorted(seen)))
+        top = _newest([*stored, *fed], self.k)
         n, m = len(top), len(seen)
         yield pd.DataFrame({
             "uid": [key[0]] * (n + m), "kind": ["recent"] * n + ["seen"] * m,
-            "mid": [r[0] for r in top] + sorted(seen),
-            "score": [r[1] for r in top] + [None] * m,
-            "timestamp": [r[2] for r in top] + [None] * m})
-    return keep_recent_and_seen
+            "rank": [*range(1, n + 1)] + [None] * m, "mid": [r[0] for r in top] + sorted(seen),
+            "score": [r[1] for r in top] + [None] * m, "timestamp": [r[2] for r in top] + [None] * m})
+
+    def close(self) -> None:
+        pass
 
 
 def recent_ratings_feed(messages: DataFrame, out: str, k: int = 20,
@@ -309,11 +327,7 @@ def genre_leaderboard_feed(messages: DataFrame, movies: DataFrame, ratings: Data
             .foreachBatch(publish).start())
 
 
-USER_BUCKETS = 64
-
-
-def _user_bucket(uid: Column) -> Column:
-    return F.pmod(F.xxhash64(uid), F.lit(USER_BUCKETS)).cast("int")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFrame | None = None,
@@ -321,16 +335,11 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
                      items: DataFrame | None = None) -> StreamingQuery:
     """Live per-user lists (StreamRecs) for users with new ratings.
 
-    Before the stream starts, the stored ratings are reduced to each user's
-    ``recent_k`` newest rows and to the set of rated movies, both partitioned
-    by a hash bucket of the user, so a batch reads only the buckets of the
-    users it touched.  The state store keeps, per user, the ``recent_k``
-    newest distinct feed ratings and the set of movies rated in the feed, so
-    no batch re-reads the feed.  A touched user's recent ratings are the top
-    ``recent_k`` of the stored top rows plus the feed top rows (top-k of a
-    union equals top-k of the parts' top-k); seen movies are the stored set
-    plus the feed set.  Lists go to ``{out}/stream_recs`` under the batch id; a
-    user's latest list wins.
+    The state store starts with the stored history of every user (see
+    ``LiveHistory``) and goes on with the feed's, so a batch reads neither the
+    stored ratings nor earlier messages, only the state of the users it touches.
+    Lists go to ``{out}/stream_recs`` under the batch id; a user's latest list
+    wins.
 
     Neighbours are either a table ``mid, other_mid, score`` or, with
     ``items`` (movie factor vectors ``id, vec, dim``), every movie whose
@@ -342,47 +351,32 @@ def stream_recs_feed(messages: DataFrame, ratings: DataFrame, neighbours: DataFr
         items.write.mode("overwrite").parquet(f"{out}/items")
     else:
         neighbours.write.mode("overwrite").parquet(f"{out}/neighbours")
-    stored = ratings.select(*RATING_KEY)
-    # One file per bucket: rows are shuffled to their bucket before writing.
-    (recent_ratings(stored, recent_k).drop("rank").withColumn("bucket", _user_bucket(F.col("uid")))
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-     .parquet(f"{out}/stored_recent"))
-    (stored.select("uid", "mid").distinct().withColumn("bucket", _user_bucket(F.col("uid")))
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-     .parquet(f"{out}/stored_seen"))
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    newest = recent_ratings(ratings, recent_k).groupBy("uid").agg(
+        F.collect_list(F.struct("mid", "score", "timestamp")).alias("stored"))
+    seen = ratings.groupBy("uid").agg(F.collect_set("mid").alias("seen"))
     live = (accepted_messages(messages).select(*RATING_KEY).groupBy("uid")
-            .applyInPandasWithState(
-                _live_state_fn(recent_k),
-                "uid bigint, kind string, mid bigint, score double, timestamp bigint",
-                "held array<struct<mid:bigint,score:double,timestamp:bigint>>, seen array<bigint>",
-                "update", GroupStateTimeout.NoTimeout))
+            .transformWithStateInPandas(LiveHistory(recent_k), LiveHistory.OUTPUT, "Update", "None",
+                                        initialState=newest.join(seen, "uid").groupBy("uid")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
-        touched = (batch.select("uid").distinct()
-                   .withColumn("bucket", _user_bucket(F.col("uid"))).checkpoint(eager=True))
-        # At most USER_BUCKETS small integers reach the driver.
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-
-        def read(name: str) -> DataFrame:
-            return (spark.read.parquet(f"{out}/{name}").where(F.col("bucket").isin(buckets))
-                    .join(touched.select("uid"), "uid", "left_semi"))
-        fed_recent = batch.where(F.col("kind") == "recent").select(*RATING_KEY)
-        history = read("stored_recent").select(*RATING_KEY).unionByName(fed_recent)
-        seen = (read("stored_seen").select("uid", "mid")
-                .unionByName(batch.where(F.col("kind") == "seen").select("uid", "mid")))
-        recent = recent_ratings(history, recent_k)
+        recent, seen = (batch.where(F.col("kind") == kind) for kind in ("recent", "seen"))
+        recent, seen = recent.select("uid", "rank", "mid", "score", "timestamp"), seen.select("uid", "mid")
         if items is not None:
-            recs = realtime_priority_from_factors(recent, spark.read.parquet(f"{out}/items"),
-                                                  seen, k)
+            recs = realtime_priority_from_factors(recent, spark.read.parquet(f"{out}/items"), seen, k)
         else:
             recs = realtime_priority(recent, spark.read.parquet(f"{out}/neighbours"), seen, k)
         # Users whose list became empty get a marker row so the old list is replaced.
-        lists = touched.select("uid").join(recs, "uid", "left").withColumn("batch", F.lit(batch_id))
+        lists = recent.select("uid").distinct().join(recs, "uid", "left").withColumn("batch", F.lit(batch_id))
         lists.write.options(**_DYNAMIC).mode("overwrite").partitionBy("batch") \
             .parquet(f"{out}/stream_recs")
-    return (_writer(live, f"{out}/_checkpoints/stream_recs", once).outputMode("update")
-            .foreachBatch(publish).start())
+
+    # This kind of state needs the RocksDB store.  A query keeps the settings
+    # that it started with, so other queries of the session are not affected.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        return (_writer(live, f"{out}/_checkpoints/stream_recs", once).outputMode("update")
+                .foreachBatch(publish).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
