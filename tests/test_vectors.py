@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetric.operators import neighbour_index
 from cinemetric.operators import similarity as sim
 from cinemetric.plans import vectors
 from cinemetric.plans import vectors_sql as vq
@@ -95,26 +96,20 @@ def test_approx_similar_recall(spark):
     assert len(pairs) >= 0.9 * len(exact)
 
 
-def test_lsh_bands_recall_and_no_false_pairs(spark):
-    """Force several band bits on a small catalog so LSH really prunes."""
-    d = os.path.join(data_root(), "sf0.01")
-    v = vectors.movie_vectors(spark, d, nonzero=True)
-    exact = {(r.mid, r.other_mid): r.score for r in sim.similar_pairs(v, 0.3).collect()}
-    bits = 3
-    p_band = (1 - np.arccos(0.3) / np.pi) ** bits
-    bands = int(np.ceil(np.log(0.05) / np.log(1 - p_band)))
-    approx = sim.approx_similar_pairs(v, 0.3, block_rows=64, bits=bits, bands=bands).collect()
-    pairs = {(r.mid, r.other_mid): r.score for r in approx}
-    assert len(pairs) == len(approx)
-    assert set(pairs) <= set(exact)
-    assert all(abs(pairs[p] - exact[p]) <= 1e-6 for p in pairs)
-    assert all((b, a) in pairs for a, b in pairs)
-    assert len(pairs) >= 0.9 * len(exact)
-
-
-def test_lsh_parameters_grow_with_catalog():
-    assert sim.lsh_parameters(2000, 0.3) == (0, 1)
-    bits, bands = sim.lsh_parameters(10_000_000, 0.6)
-    assert bits == 12 and bands > 1
-    p = (1 - np.arccos(0.6) / np.pi) ** bits
-    assert 1 - (1 - p) ** bands >= 0.95
+@pytest.mark.parametrize("n, block_rows", [(20_000, 2048), (1_500, 40)])
+def test_index_finds_most_neighbours_with_few_comparisons(spark, n, block_rows):
+    """Clustered vectors, made up for the test."""
+    rng = np.random.default_rng(5)
+    made = rng.normal(size=(n // 100, 32))[rng.integers(0, n // 100, n)] + 0.6 * rng.normal(size=(n, 32))
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    v = _vecs(spark, [(i, x.tolist()) for i, x in enumerate(made)])
+    found = neighbour_index.approx_similar_pairs(v, 0.6, block_rows=block_rows).where("mid % 20 = 0").toPandas()
+    asked = np.arange(0, n, 20)
+    scores = np.round(unit[asked] @ unit.T, 6)
+    scores[np.arange(len(asked)), asked] = 0
+    exact = {(int(asked[i]), int(j)) for i, j in zip(*np.nonzero(scores > 0.6))}
+    pairs = set(zip(found["mid"], found["other_mid"]))
+    assert len(pairs) == len(found) and pairs <= exact and len(pairs) >= 0.9 * len(exact)
+    centres = neighbour_index.train_cells(v)
+    # A fifth of all comparisons at most.
+    assert neighbour_index.probes_needed(unit[:3000], centres, 0.6, 0.97) <= 0.2 * len(centres)
