@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators import statistics as st
 from cinemetric.operators import statistics_sql as sq
+from cinemetric.plans import statistics
+from cinemetric.sources.store import Store
 from cinemetric.sources.tables import read_table
 from tests.conftest import assert_matches_sql, duck, rows_of
 
@@ -134,3 +136,17 @@ def test_genre_tops_are_published(spark, data, tmp_path):
     want = st.genre_top_movies_nested(read_table(spark, d, "movies"), read_table(spark, d, "ratings"))
     assert rows_of(got) == rows_of(want)
     assert spark.read.parquet(str(tmp_path / "GenresTopMovies")).columns == ["genres", "recs"]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_published_tables_match_sql(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    counts = {r.table_name: r["rows"] for r in statistics.run_statistics(spark, folder, str(tmp_path)).collect()}
+    store, con = Store(spark, str(tmp_path)), duck(folder)
+    for name, sql in (("RateMoreMovies", sq.POPULAR_MOVIES_SQL), ("RateMoreRecentlyMovies", sq.POPULAR_MOVIES_BY_MONTH_SQL),
+                      ("AverageMovies", sq.AVERAGE_MOVIE_SCORES_SQL)):
+        assert_matches_sql(store.read(name), con, sql)
+        assert store.read(name).count() == counts[name]
+    tops = store.read("GenresTopMovies").select(F.col("genres").alias("genre"), F.posexplode("recs").alias("i", "rec"))
+    assert_matches_sql(tops.select("genre", (F.col("i") + 1).alias("rank"), "rec.mid", "rec.score"), con,
+                       sq.GENRE_TOP_MOVIES_SQL)
