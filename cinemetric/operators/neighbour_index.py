@@ -37,7 +37,7 @@ def train_cells(vectors: DataFrame, seed: int = 42) -> np.ndarray:
         features = features.sample(TRAINED_ON * cells / n, seed)
     if cells == 1:
         return np.zeros((1, vectors.first()["dim"]))
-    model = KMeans(k=cells, seed=seed, maxIter=10, distanceMeasure="cosine", initMode="random").fit(features)
+    model = KMeans(k=cells, seed=seed, maxIter=5, distanceMeasure="cosine", initMode="random").fit(features)
     centres = np.array(model.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
