@@ -28,8 +28,9 @@ from cinemetric.session import ship_by_value
 
 ship_by_value(__name__)
 
-# States kept before the transducer starts afresh; a few hundred bytes each.
-MAX_STATES = 200_000
+# States, and pairs of neighbours judged, before the transducer starts afresh; a
+# few hundred bytes each.
+MAX_STATES, MAX_FITTING = 200_000, 400_000
 _NEVER = 1 << 40
 
 
@@ -78,7 +79,7 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MAX_STATES:
+        if len(self.states) > MAX_STATES or len(self.fitting) > MAX_FITTING:
             self._restart()
         state, out = self.start, []
         for byte in piece:
@@ -227,6 +228,30 @@ def decoder(spark: SparkSession, rank_file: str):
     return decode
 
 
+def round_trip(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
+    """A column function: text to ``ids`` as ``encoder`` gives them and the
+    ``text`` that they decode to.
+
+    One function for both, because Spark would run an encoder and a decoder in
+    two workers, each with its own vocabulary.
+    """
+    ranks = _shipped(spark, rank_file)
+
+    @F.pandas_udf("ids binary, text string")
+    def encode_and_decode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        cache, key = worker_cache(), ("round trip", rank_file, pattern)
+        if key not in cache:
+            by_bytes = load_ranks(ranks.value)
+            cache[key] = Encoder(by_bytes, pattern), sorted(by_bytes, key=by_bytes.get)
+        encoder_, tokens = cache[key]
+        for batch in texts:
+            ids = [encoder_.encode(text) for text in batch]
+            yield pd.DataFrame({"ids": ids, "text": [
+                "".join(decode_stream(np.frombuffer(x, "<u4").tolist(), tokens)) for x in ids]}, dtype=object)
+
+    return encode_and_decode
+
+
 def token_count(ids: str) -> Column:
     """Number of tokens in a column of ids."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -43,6 +43,8 @@ class ChunkMemo(dict):
 
     def pieces_of(self, chunk: str) -> list[str]:
         """The pieces the pattern makes of a chunk and the white space before it."""
+        if chunk.isascii() and chunk.isalpha():  # most chunks: a space and letters are one piece
+            return [" " + chunk]
         return self.find(chunk if chunk[0] == "\n" else " " + chunk)
 
     def values_of(self, text: str) -> list:

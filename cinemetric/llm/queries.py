@@ -33,9 +33,9 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Encode and decode every text: its number of tokens, and digests of the
     ids and of the decoded text."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir)
-    ids = _documents(spark, folder).select("doc_id", bpe.encoder(spark, ranks)("text").alias("ids"))
-    return ids.select("doc_id", bpe.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decoder(spark, ranks)("ids"), 256).alias("decoded_sha256"))
+    done = _documents(spark, folder).select("doc_id", bpe.round_trip(spark, ranks)("text").alias("done"))
+    return done.select("doc_id", bpe.token_count("done.ids").alias("n_tokens"), F.sha2("done.ids", 256).alias("ids_sha256"),
+                       F.sha2("done.text", 256).alias("decoded_sha256"))
 
 
 def count_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
