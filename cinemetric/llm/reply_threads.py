@@ -123,6 +123,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     replies from there, so ordering by ``depth, message_id`` gives the order of
     replies.  ``text`` is what the message says itself, without quotes, and
     ``formatted`` the same as a chat turn under its role (``user`` if null).
+    Marks of turns inside a text get a backslash, so nobody can write a turn of
+    another role; in a role, only letters, digits, ``_`` and ``-`` stay.
     Repeated rows of a message stay repeated; rows without an id are each a
     conversation of their own with a null id.  Every message is a row of its
     own, so a long conversation is never gathered in one place.
@@ -140,7 +142,10 @@ def build_conversations(messages: DataFrame) -> DataFrame:
                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                          F.coalesce("next_top", "top").alias("top")).checkpoint())
     own = messages.select("message_id", "role", F.btrim(own_text("text"), F.lit(" \t\r\n")).alias("text"))
-    turn = F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), F.col("text"), F.lit("\n"))
+    role = F.regexp_replace(F.coalesce("role", F.lit("user")), r"[^\w-]", "_")
+    # One backslash more than there was, so the text can be restored.
+    said = F.regexp_replace("text", r"<(\\*)\|", r"<$1\\|")
+    turn = F.concat(F.lit("<|"), role, F.lit("|>\n"), said, F.lit("\n"))
     return (own.join(steps, "message_id", "left")
             .select(F.col("top").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     "message_id", "parent_id", "role", "text", turn.alias("formatted")))
