@@ -182,9 +182,11 @@ def windowed_counts_feed(messages: DataFrame, out: str, window: str = "1 hour",
     """Ratings per movie in tumbling event-time windows, appended once per
     window after the watermark (max event time minus ``lateness``) passes its
     end.  Redeliveries are dropped within the watermark, so all state is
-    bounded; messages later than the allowed lateness are not counted."""
+    bounded; messages later than the allowed lateness are not counted.  A time
+    after the message's arrival counts as its arrival, because one such message
+    would move the watermark past all others."""
     ev = (accepted_messages(messages)
-          .withColumn("event_time", F.timestamp_seconds("timestamp"))
+          .withColumn("event_time", F.least(F.timestamp_seconds("timestamp"), F.col("arrived")))
           .withWatermark("event_time", lateness)
           .dropDuplicatesWithinWatermark(RATING_KEY))
     counts = (ev.groupBy(F.window("event_time", window), "mid")
