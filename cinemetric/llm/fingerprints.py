@@ -5,17 +5,23 @@ added to one cell in each of three tables.  Subtracting two sketches cancels
 the paragraphs that both texts have.  A cell with one digest left gives it
 away; taking that digest out of its other cells frees more of them, until all
 differing digests are known.  Where this gets stuck, it is tried again with
-larger tables.  Everything is made of SQL functions.
+larger tables.  Texts are cut and hashed by SQL functions; the sketches of a
+batch of rows are subtracted and peeled together, in arrays, so comparing two
+texts of a row takes no shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+
+from cinemetric.llm.workers import mix
+from cinemetric.session import ship_by_value
 
-from cinemetric.session import checkpoint_root
+ship_by_value(__name__)
 
 # Sentences longer than this are cut into pieces of about so many words.
 LONG_CHARS, PIECE_WORDS = 100, 8
@@ -24,9 +30,11 @@ LONG_CHARS, PIECE_WORDS = 100, 8
 _WORD_ENDS = r"(?<=\W)|(?<=\w{32})"
 # Cells per table in a fingerprint's text form.
 TEXT_CELLS = 4
-# Turns in which each of the three tables in order gives up its lone digests.
-TURNS = 15
+# Sizes of the tables to try, as multiples of the usual one.
+SCALES = (1, 4, 16)
 TABLES = 3
+# Sketches of pairs with about so many digests in all are worked on together.
+BLOCK_DIGESTS = 200_000
 _TABLE_BITS = 20
 
 
@@ -63,92 +71,111 @@ def paragraph_digests(text: str) -> Column:
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
-def _cell(digest: Column, table: int, size: Column) -> Column:
-    """Place of a digest in a table of ``size`` cells (a power of two), with
-    the table's number in the bits above."""
-    return F.shiftrightunsigned(digest, _TABLE_BITS * table).bitwiseAND(size - 1) + (table << _TABLE_BITS)
+class Sketches:
+    """Sketches of many texts side by side, each with ``sizes[i]`` cells (a power
+    of two) in each of three tables.
 
+    A cell has the number of its digests, their sum by exclusive or, and that of
+    their checksums.
+    """
 
-def fingerprint(digests: Column) -> Column:
-    """The number of paragraphs and the cells of a small sketch, as hex digits."""
-    size = F.lit(TEXT_CELLS).cast("long")
+    def __init__(self, sizes: np.ndarray):
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+        self.count = np.zeros((TABLES, int(sizes.sum())), np.int64)
+        self.key, self.check = np.zeros_like(self.count, np.uint64), np.zeros_like(self.count, np.uint64)
+
+    def add(self, digests: np.ndarray, rows: np.ndarray, signs: np.ndarray | int = 1) -> Sketches:
+        """Add digests to the sketches of their rows; a sign of -1 takes them out."""
+        checks = mix(digests)
+        for table in range(TABLES):
+            cells = (digests >> np.uint64(_TABLE_BITS * table)).astype(np.int64) & (self.sizes[rows] - 1)
+            cells += self.starts[rows]
+            np.add.at(self.count[table], cells, signs)
+            np.bitwise_xor.at(self.key[table], cells, digests)
+            np.bitwise_xor.at(self.check[table], cells, checks)
+        return self
+
+    def subtract(self, other: Sketches) -> Sketches:
+        """The difference from sketches of the same sizes."""
+        self.count -= other.count
+        self.key ^= other.key
+        self.check ^= other.check
+        return self
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``digests, rows, signs`` of all that could be taken out, and which rows are stuck."""
+        owner, found, idle, table = np.repeat(np.arange(len(self.sizes)), self.sizes), [], 0, 0
+        while idle < TABLES:
+            lone = np.flatnonzero((np.abs(self.count[table]) == 1) & (mix(self.key[table]) == self.check[table]))
+            idle = 0 if len(lone) else idle + 1
+            if len(lone):
+                found.append((self.key[table][lone], owner[lone], self.count[table][lone]))
+                self.add(found[-1][0], found[-1][1], -found[-1][2])
+            table = (table + 1) % TABLES
+        left = ((self.count != 0) | (self.key != 0)).any(axis=0)
+        stuck = np.bincount(owner[left], minlength=len(self.sizes)) > 0
+        none = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return *(np.concatenate(parts) for parts in zip(none, *found)), stuck
+
+
+def _flat(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The digests of several arrays in one, and the number of the array of each."""
+    digests = np.concatenate([np.zeros(0, np.int64), *arrays]).astype(np.int64).view(np.uint64)
+    return digests, np.repeat(np.arange(len(arrays)), [len(x) for x in arrays])
+
+
+def find_differences(a: list[np.ndarray], b: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of arrays the digests that only the first and only the second has.
+
+    Tables have room for all digests of both.  Where peeling gets stuck, it is
+    tried again with larger tables; should the largest fail, too, the arrays
+    themselves are compared.
+    """
+    result, todo = [None] * len(a), np.arange(len(a))
+    for scale in SCALES:
+        room = np.array([max(4, (len(a[i]) + len(b[i])) * scale / 2) for i in todo])
+        sizes = np.minimum(2 ** np.ceil(np.log2(room)), 1 << _TABLE_BITS).astype(np.int64)
+        sketches = [Sketches(sizes).add(*_flat([side[i] for i in todo])) for side in (a, b)]
+        digests, rows, signs, stuck = sketches[0].subtract(sketches[1]).peel()
+        order = np.lexsort((signs, rows))
+        digests = digests[order].view(np.int64)
+        # signs are sorted, so what only b has comes first
+        ends = np.searchsorted(rows[order] * 2 + (signs[order] > 0), np.arange(2 * len(todo) + 1))
+        for n in np.flatnonzero(~stuck):
+            low, middle, high = ends[2 * n:2 * n + 3]
+            result[todo[n]] = digests[middle:high], digests[low:middle]
+        todo = todo[stuck]
+        if not len(todo):
+            break
+    for i in todo:
+        result[i] = np.setdiff1d(a[i], b[i]), np.setdiff1d(b[i], a[i])
+    return result
 
-    def cell(table: int, place: int) -> Column:
-        inside = F.filter(digests, lambda d: _cell(d, table, size) == (table << _TABLE_BITS) + place)
-        return F.lpad(F.hex(F.aggregate(inside, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d))), 16, "0")
 
-    cells = [cell(table, place) for table in range(TABLES) for place in range(TEXT_CELLS)]
-    return F.lower(F.concat(F.lpad(F.hex(F.size(digests)), 8, "0"), *cells))
+@F.pandas_udf(StructType().add("only_a", ArrayType(LongType())).add("only_b", ArrayType(LongType())))
+def differences(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+    """The digests that only one of two arrays of distinct digests has, found
+    through the difference of their sketches."""
+    a, b, found, start = list(a), list(b), [], 0
+    ends = np.cumsum([len(x) + len(y) for x, y in zip(a, b)]) // BLOCK_DIGESTS
+    for end in [*np.flatnonzero(np.diff(ends)) + 1, len(a)]:
+        found += find_differences(a[start:end], b[start:end])
+        start = end
+    return pd.DataFrame(found, columns=["only_a", "only_b"])
 
 
-def subtract(pairs: DataFrame, scale: str) -> DataFrame:
-    """Cells of the sketch of ``a`` less that of ``b`` for each ``id``.
+@F.pandas_udf(StringType())
+def fingerprint(digests: pd.Series) -> pd.Series:
+    """The number of paragraphs and the cells of a small sketch, as hex digits."""
+    cells = Sketches(np.full(len(digests), TEXT_CELLS)).add(*_flat(list(digests))).key
+    cells = cells.reshape(TABLES, len(digests), TEXT_CELLS).transpose(1, 0, 2).astype(">u8")
+    return pd.Series([f"{len(d):08x}{row.tobytes().hex()}" for d, row in zip(digests, cells)], dtype=object)
 
-    Tables have room for all paragraphs of both, times ``scale``.
-    """
-    room = F.greatest(F.lit(4.0), (F.size("a") + F.size("b")) * F.col(scale) / 2)
-    signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("key"), F.lit(1).alias("count"))),
-                      F.transform("b", lambda d: F.struct(d.alias("key"), F.lit(-1).alias("count"))))
-    size = F.least(F.pow(F.lit(2), F.ceil(F.log2(room))), F.lit(1 << _TABLE_BITS)).cast("long")
-    # equal digests cancel before they are spread over the tables
-    left = (pairs.select("id", size.alias("size"), F.explode(signed).alias("d"))
-            .groupBy("id", "size", F.col("d.key").alias("key")).agg(F.sum("d.count").alias("count"))
-            .where("count <> 0"))
-    cells = F.array(*[_cell(F.col("key"), t, F.col("size")) for t in range(TABLES)])
-    return _sum_cells(left.select("id", "size", F.explode(cells).alias("cell"), F.lit(None).cast("long").alias("digest"),
-                                  "count", "key", F.xxhash64("key").alias("check")))
-
-
-def _sum_cells(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("id", "size", "cell", "digest")
-            .agg(F.sum("count").alias("count"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
-            .where("cell < 0 or count <> 0 or key <> 0"))
-
-
-def peel(cells: DataFrame) -> DataFrame:
-    """Take out digests that are alone in their cell, again and again.
-
-    Rows with a ``digest`` are recovered; ``count`` is 1 for those of ``a`` and
-    -1 for those of ``b``.  Other rows are cells that could not be emptied.
-    """
 
-    def entry(cell, digest, count, key, check) -> Column:
-        return F.struct(cell.cast("long").alias("cell"), digest.cast("long").alias("digest"),
-                        count.cast("long").alias("count"), key.alias("key"), check.alias("check"))
-
-    def turn(rows: DataFrame, table: int) -> DataFrame:
-        key, count, check = F.col("key"), F.col("count"), F.col("check")
-        zero, none = F.lit(0).cast("long"), F.lit(None)
-        lone = ((F.shiftright("cell", _TABLE_BITS) == table) & (F.abs(count) == 1) & (check == F.xxhash64(key)))
-        taken = F.array(entry(F.lit(-1), key, count, zero, zero),
-                        *[entry(_cell(key, t, F.col("size")), none, -count, key, check)
-                          for t in range(TABLES) if t != table])
-        same = F.array(entry(F.col("cell"), F.col("digest"), count, key, check))
-        return _sum_cells(rows.select("id", "size", F.explode(F.when(lone, taken).otherwise(same)).alias("e"))
-                          .select("id", "size", "e.*"))
-
-    return reduce(turn, [i % TABLES for i in range(TURNS)], cells)
-
-
-def count_differences(pairs: DataFrame) -> DataFrame:
-    """``id, n_different``: number of digests that only one of the arrays ``a``
-    and ``b`` has.  ``id`` is unique and not null.  Pairs whose sketch can't be
-    resolved are tried again with tables four times as large."""
-    checkpoint_root(pairs.sparkSession)
-    todo, done = pairs.select("id", "a", "b", F.lit(1.0).alias("scale")), []
-    while True:
-        # all steps for a pair stay in the partition of its id
-        found = (peel(subtract(todo.repartition("id"), "scale")).groupBy("id")
-                 .agg(F.count("digest").alias("n_different"), F.count_if(F.col("digest").isNull()).alias("stuck"))
-                 .checkpoint())
-        done.append(found.where("stuck = 0").select("id", "n_different"))
-        stuck = found.where("stuck > 0")
-        if stuck.isEmpty():
-            break
-        todo = todo.join(stuck.select("id"), "id", "left_semi").withColumn("scale", F.col("scale") * 4)
-    resolved = reduce(DataFrame.union, done)
-    return (pairs.select("id").join(resolved, "id", "left")
-            .select("id", F.coalesce("n_different", F.lit(0)).alias("n_different")))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of their digests that two arrays have in common (1 if both are empty)."""
+    both, found = F.size(a) + F.size(b), differences(a, b)
+    return F.when(both == 0, 1.0).otherwise(1 - (F.size(found["only_a"]) + F.size(found["only_b"])) / both)
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

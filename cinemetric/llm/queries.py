@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinemetric.llm import bpe, fingerprints, importance, near_duplicates, packing, quality, repeated_lines, sharding
 from cinemetric.llm import source_audit, toxicity, url_filter
 from cinemetric.llm.token_counts import token_counter
-from cinemetric.session import checkpoint_root
+from cinemetric.llm.workers import limit_batches
 
 # Longest text in tokens that counts as within the limit.
 TOKEN_LIMIT = 512
@@ -89,31 +89,17 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     shares of paragraphs that the text has in common with its edited version
     and with the next document.
     """
-    checkpoint_root(spark)
+    limit_batches(spark)
     n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
     rows = (fingerprints.with_next_text(_documents(spark, folder)).withColumn("edited", edited)
-            .select("id", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                    *[fingerprints.paragraph_digests(c).alias(f"{c}_digests") for c in ("text", "edited", "next_text")])
-            .checkpoint())
-    others = F.array(*[F.struct(F.lit(i).alias("which"), F.col(c).alias("b"))
-                       for i, c in enumerate(("edited_digests", "next_text_digests"))])
-    pairs = (rows.select("id", F.col("text_digests").alias("a"), F.explode(others).alias("other"))
-             .select((F.col("id") * 2 + F.col("other.which")).alias("id"), "a", "other.b"))
-    found = fingerprints.count_differences(pairs)
-    total = found.groupBy(F.shiftright("id", 1).alias("id")).agg(
-        *[F.max(F.when(F.col("id") % 2 == i, F.col("n_different"))).alias(name)
-          for i, name in enumerate(("edited_different", "next_different"))])
-
-    def likeness(different: str, other: str):
-        both = F.size("text_digests") + F.size(other)
-        return F.when(both == 0, 1.0).otherwise(1 - F.col(different) / both)
-
-    return rows.join(total, "id").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(F.col("text_digests")).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
-        likeness("edited_different", "edited_digests").alias("near_edited"),
-        likeness("next_different", "next_text_digests").alias("near_next"))
+            .select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                    *[fingerprints.paragraph_digests(c).alias(c) for c in ("text", "edited", "next_text")]))
+    text, edited, next_text = F.col("text"), F.col("edited"), F.col("next_text")
+    return rows.select("doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(text).alias("fingerprint"),
+                       fingerprints.fingerprint(edited).alias("edited_fingerprint"),
+                       fingerprints.likeness(text, edited).alias("near_edited"),
+                       fingerprints.likeness(text, next_text).alias("near_next"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
