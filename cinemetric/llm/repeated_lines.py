@@ -133,17 +133,46 @@ def candidate_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written and read again.
+
+    Spark then knows their size when it plans a join: a small table is
+    broadcast, and the texts on the other side aren't shuffled.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``hash, other``: pairs of different lines at most ``edits`` apart, in
     both directions.  ``lines``: measured distinct lines with their ``hash``."""
-    close = (candidate_pairs(lines.where(F.col("n_chars") >= MIN_CHARS), edits)
-             .join(lines.select(F.col("hash").alias("a"), F.col("line").alias("x")), "a")
-             .join(lines.select(F.col("hash").alias("b"), F.col("line").alias("y")), "b")
+    pairs = _stored(candidate_pairs(lines.where(F.col("n_chars") >= MIN_CHARS), edits), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    texts = _stored(lines.select("hash", "line").join(_stored(wanted, "wanted"), "hash", "left_semi"), "texts")
+    close = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("x")), "a")
+             .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("y")), "b")
              .where(within_edits("x", "y", edits)).select("a", "b"))
     return close.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
                         .alias("p")).select(F.col("p.a").alias("hash"), F.col("p.b").alias("other"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each different line once, measured, with its ``first`` place and its
+    number ``n`` of places.
+
+    Only hashes and places are shuffled to find the lines that occur more than
+    once.  The others stay where they are read.
+    """
+    place = F.struct("doc", "pos")
+    many = _stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "many")
+    found = (lines.join(many, "hash", "left").where(F.col("first").isNull() | (F.col("first") == place))
+             .select("hash", "line", place.alias("first"), F.coalesce("n", F.lit(1)).alias("n")))
+    found = _stored(measure_lines(found), "lines")
+    # rows that a table repeats have the same places
+    return found.where("n = 1").union(found.where("n > 1").dropDuplicates(["hash"]))
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """The documents without lines that repeat an earlier one; adds
     ``n_lines_dropped`` (a column of this name is replaced).
@@ -152,27 +181,23 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     earlier in the order of document ids and lines, however much of a document
     that is.  Documents keep their rows even if no line is left.  Blank lines
     stay.  Null and empty texts stay as they are; so do texts without an id.
+    Rows with the same id and text are one document, and all get the same text.
     """
     lines = text_lines(docs.where("doc_id is not null"))
-    place = F.struct("doc", "pos")
-    distinct = lines.groupBy("hash").agg(F.first("line").alias("line"), F.min(place).alias("first"),
-                                         F.count("*").alias("n"))
-    path = new_run_dir(docs.sparkSession, "lines")
-    measure_lines(distinct).write.parquet(path)
-    distinct = docs.sparkSession.read.parquet(path)
-    near = (near_lines(distinct, edits)
+    distinct = distinct_lines(lines)
+    near = (_stored(near_lines(distinct, edits), "near")
             .join(distinct.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
             .groupBy("hash").agg(F.min("other_first").alias("other_first")))
-    repeated = (distinct.select("hash", "first", "n").join(near, "hash", "left")
+    repeated = (distinct.select("hash", "first", "n").join(_stored(near, "earlier"), "hash", "left")
                 .where("n > 1 or other_first < first")
                 .select("hash", F.least("first", "other_first").alias("first")))
-    dropped = (lines.select("doc", "pos", "hash").join(repeated, "hash").where(place > F.col("first"))
-               .groupBy("doc").agg(F.collect_set("pos").alias("lines_gone"))
-               .select(F.col("doc.doc_id").alias("dropped_id"), F.col("doc.text_hash").alias("dropped_hash"),
-                       "lines_gone"))
-    joined = docs.drop("n_lines_dropped").join(
-        dropped, (F.col("doc_id") == F.col("dropped_id")) & (F.xxhash64("text") == F.col("dropped_hash")), "left")
-    kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> not array_contains(lines_gone, i)), '\n')")
-    return (joined.withColumn("text", F.when(F.size("lines_gone") > 0, kept).otherwise(F.col("text")))
-            .withColumn("n_lines_dropped", F.coalesce(F.size("lines_gone"), F.lit(0)))
-            .select(*[c for c in docs.columns if c != "n_lines_dropped"], "n_lines_dropped"))
+    dropped = (lines.select("doc", "pos", "hash").join(_stored(repeated, "repeated"), "hash")
+               .where(F.struct("doc", "pos") > F.col("first")).groupBy("doc").agg(F.collect_set("pos").alias("gone")))
+    # in a struct, the table's own columns can't clash with those joined to them
+    rows = docs.select(F.struct(*docs.drop("n_lines_dropped").columns).alias("row"))
+    same = (F.col("row.doc_id") == F.col("doc.doc_id")) & (F.xxhash64("row.text") == F.col("doc.text_hash"))
+    kept = F.expr("array_join(filter(split(row.text, '\n'), (line, i) -> not array_contains(gone, i)), '\n')")
+    text = F.when(F.size("gone") > 0, kept).otherwise(F.col("row.text")).alias("text")
+    return rows.join(_stored(dropped, "dropped"), same, "left").select(
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_lines_dropped"],
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_dropped"))
