@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.text import strip_controls
 from cinemetric.operators.ranking import first_unseen, top_k
+from cinemetric.operators.sparse_similarity import RIGHT_ROWS, best_products
 from cinemetric.session import checkpoint_root
 
 LIKED_FROM = 3.5
 
-# Movies of one user that are paired with each other in one place.
-FAN_PIECE = 1_000
-# Pairs that one task makes, on average.
-PAIRS_A_TASK = 20_000_000
-
 
 def fans(ratings: DataFrame) -> DataFrame:
     """Distinct ``uid, mid`` of fans; a score that is not a number likes nothing."""
@@ -27,30 +23,17 @@ def fans(ratings: DataFrame) -> DataFrame:
     return ratings.where(liked).select("uid", "mid").distinct()
 
 
-def shared_fans(fans: DataFrame, min_shared: int, piece: int = FAN_PIECE) -> DataFrame:
-    """``a, b, shared`` for pairs of movies ``a < b`` with at least
-    ``min_shared`` fans in common.
+def fan_vectors(fans: DataFrame, min_fans: int) -> DataFrame:
+    """``id, term, weight, size``: each fan of the movies with at least ``min_fans``."""
+    sizes = fans.groupBy("mid").agg(F.count("*").alias("size")).where(F.col("size") >= min_fans)
+    return fans.join(sizes, "mid").select(F.col("mid").alias("id"), F.col("uid").alias("term"), F.lit(1.0).alias("weight"), "size")
 
-    Movies with fewer fans than that are left out first.  A user's movies are
-    dealt into pieces of about ``piece``, and two pieces at a time are joined.
-    So the pairs of someone who likes half of the catalog come from many tasks.
-    """
-    known = fans.groupBy("mid").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared)
-    liked = fans.join(known, "mid", "left_semi")
-    sizes = liked.groupBy("uid").agg(F.count("*").alias("n"))
-    pieces = sizes.select("uid", F.ceil(F.col("n") / piece).cast("int").alias("pieces"))
-    # The joined rows are few and their pairs many, so the pairs set the number of tasks.
-    pairs = sizes.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
-    tasks = max(fans.sparkSession.sparkContext.defaultParallelism, int(pairs / 2 / PAIRS_A_TASK))
-    dealt = liked.join(pieces, "uid").withColumn("own", F.pmod(F.xxhash64("mid"), "pieces").cast("int"))
-    left = dealt.select("uid", F.col("mid").alias("a"), F.col("own").alias("p"),
-                        F.explode(F.sequence("own", F.col("pieces") - 1)).alias("q"))
-    right = dealt.select("uid", F.col("mid").alias("b"), F.col("own").alias("q"),
-                         F.explode(F.sequence(F.lit(0), "own")).alias("p"))
-    left, right = (side.repartition(tasks, "uid", "p", "q") for side in (left, right))
-    return (left.join(right, ["uid", "p", "q"]).where((F.col("p") < F.col("q")) | (F.col("a") < F.col("b")))
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared))
+
+def shared_fans(fans: DataFrame, min_shared: int, piece: int = RIGHT_ROWS) -> DataFrame:
+    """``a, b, shared`` for all pairs of movies ``a < b`` with at least
+    ``min_shared`` fans in common, compared in blocks of ``piece`` movies."""
+    pairs = best_products(fan_vectors(fans, min_shared), None, None, -1.0, min_shared, block_rows=piece)
+    return pairs.where("a < b").select("a", "b", F.col("product").cast("long").alias("shared"))
 
 
 def co_liked_movies(ratings: DataFrame, min_shared: int = 5, k: int = 20) -> DataFrame:
@@ -58,14 +41,10 @@ def co_liked_movies(ratings: DataFrame, min_shared: int = 5, k: int = 20) -> Dat
     a movie, in relation to the fans of both (cosine of the two fan sets)."""
     checkpoint_root(ratings.sparkSession)
     liked = fans(ratings).checkpoint()
-    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    both = shared_fans(liked, min_shared).select("shared", ways.alias("way")).select("way.*", "shared")
-    sizes = liked.groupBy("mid").agg(F.count("*").alias("n"))
-    scored = (both.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-              .select(F.col("a").alias("mid"), F.col("b").alias("other_mid"), "shared",
-                      F.round(F.col("shared") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b")), 6).alias("score")))
-    return top_k(scored, ["mid"], [F.desc("score"), F.asc("other_mid")], k).select(
-        "mid", "rank", "other_mid", "shared", "score")
+    # Any pair with enough shared fans counts, even if its score is rounded to 0.
+    best = best_products(fan_vectors(liked, min_shared), None, k, min_score=-1.0, min_product=min_shared)
+    return best.select(F.col("a").alias("mid"), "rank", F.col("b").alias("other_mid"),
+                       F.col("product").cast("long").alias("shared"), "score")
 
 
 def demographic_groups(profiles: DataFrame) -> DataFrame:

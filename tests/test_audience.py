@@ -26,6 +26,15 @@ def test_someone_who_likes_everything_is_split(spark):
     assert len(whole) > 20 and rows_of(audience.shared_fans(liked, 2, piece=7)) == whole
 
 
+def test_only_the_best_of_each_movie_leave_a_block(spark, capsys):
+    # Forty movies with the same six fans: 1,560 ordered pairs, all alike.
+    ratings = spark.createDataFrame([(u, m, 5.0) for u in range(6) for m in range(40)], "uid long, mid long, score double")
+    result = audience.co_liked_movies(ratings, k=3)
+    assert rows_of(result.where("mid = 1")) == [(1, 1, 0, 6, 1.0), (1, 2, 2, 6, 1.0), (1, 3, 3, 6, 1.0)]
+    result.explain()
+    assert "Join" not in capsys.readouterr().out  # no rows for pairs
+
+
 def test_scores_that_are_no_numbers_like_nothing(spark):
     ratings = spark.createDataFrame([(1, 1, float("nan")), (1, 2, 3.5), (1, 2, 1.0)], "uid long, mid long, score double")
     assert rows_of(audience.fans(ratings)) == [(1, 2)]
