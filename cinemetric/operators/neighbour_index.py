@@ -107,4 +107,4 @@ def _pairs_of_length(vectors: DataFrame, min_score: float, recall: float, block_
     right = blocks(members, "rid", "rb", "rights", "lb", "lefts").select(
         F.col("cell").alias("rcell"), F.col("lb").alias("rlb"), F.col("rb").alias("rrb"), "rid", "rvec")
     return (left.groupBy("cell", "lb", "rb").cogroup(right.groupBy("rcell", "rlb", "rrb"))
-            .applyInPandas(tile_scorer("cosine", min_score, None, symmetric=False), PAIR_SCHEMA))
+            .applyInPandas(tile_scorer("cosine", min_score, None), PAIR_SCHEMA))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +114,21 @@ def test_index_finds_most_neighbours_with_few_comparisons(spark, n, block_rows):
     centres = neighbour_index.train_cells(v)
     # A fifth of all comparisons at most.
     assert neighbour_index.probes_needed(unit[:3000], centres, 0.6, 0.97) <= 0.2 * len(centres)
+
+
+def test_lists_from_several_item_blocks_are_the_best_of_all(spark):
+    rng = np.random.default_rng(5)  # made-up vectors
+    users, items = ([(i, v.tolist(), 4) for i, v in enumerate(rng.normal(size=(n, 4)))] for n in (50, 300))
+    u, m = (spark.createDataFrame(x, "id long, vec array<double>, dim int") for x in (users, items))
+    whole = sorted(map(tuple, sim.top_dot_products(u, m, 0.0, 7).collect()))
+    assert len(whole) == 350 and sorted(map(tuple, sim.top_dot_products(u, m, 0.0, 7, block_rows=1).collect())) == whole
+
+
+def test_pairs_of_one_set_leave_a_tile_in_parts(monkeypatch):
+    vecs = np.random.default_rng(7).normal(size=(90, 4))  # made-up vectors
+    tile = pd.DataFrame({"id": range(90), "vec": list(vecs), "own": 0, "lb": 0, "rb": 0})
+    whole = pd.concat(sim.self_tile_scorer("cosine", 0.2, None)(iter([tile]))).sort_values(["a", "b"])
+    monkeypatch.setattr(sim, "_CHUNK_CELLS", 900)
+    parts = list(sim.self_tile_scorer("cosine", 0.2, None)(iter([tile[:50], tile[50:]])))
+    assert len(whole) > 1000 and max(map(len, parts)) <= 900
+    assert np.array_equal(pd.concat(parts).sort_values(["a", "b"]).to_numpy(), whole.to_numpy())
