@@ -132,3 +132,15 @@ def test_pairs_of_one_set_leave_a_tile_in_parts(monkeypatch):
     parts = list(sim.self_tile_scorer("cosine", 0.2, None)(iter([tile[:50], tile[50:]])))
     assert len(whole) > 1000 and max(map(len, parts)) <= 900
     assert np.array_equal(pd.concat(parts).sort_values(["a", "b"]).to_numpy(), whole.to_numpy())
+
+
+def test_scores_of_many_users_are_never_held_at_once(monkeypatch):
+    rng = np.random.default_rng(6)  # made-up vectors
+    left = pd.DataFrame({"id": range(40), "anchors": [list(rng.normal(size=(2, 4))) for _ in range(40)],
+                         "anchor_ids": [[0, 1]] * 40, "ratings": [[4.0, 5.0]] * 40, "ex": None})
+    right = pd.DataFrame({"rid": range(100), "rvec": list(rng.normal(size=(100, 4)))})
+    tile = sim._anchor_tile_fn(0.1, 3, gated=False)
+    whole, cells, top_rows = tile(left, right), [], sim._top_rows
+    monkeypatch.setattr(sim, "_CHUNK_CELLS", 700)
+    monkeypatch.setattr(sim, "_top_rows", lambda a, b, scores, *rest: cells.append(scores.size) or top_rows(a, b, scores, *rest))
+    assert tile(left, right).equals(whole) and max(cells) == 700 and sum(cells) == 4000
