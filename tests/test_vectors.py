@@ -144,3 +144,16 @@ def test_scores_of_many_users_are_never_held_at_once(monkeypatch):
     monkeypatch.setattr(sim, "_CHUNK_CELLS", 700)
     monkeypatch.setattr(sim, "_top_rows", lambda a, b, scores, *rest: cells.append(scores.size) or top_rows(a, b, scores, *rest))
     assert tile(left, right).equals(whole) and max(cells) == 700 and sum(cells) == 4000
+
+
+def test_rough_scores_lose_no_list_entry():
+    rng = np.random.default_rng(9)  # made-up vectors with many equal scores, some of very different length
+    A, B = rng.normal(size=(40, 6)).round(1), rng.normal(size=(3000, 6)).round(1)
+    ids, hidden = rng.permutation(3000), (rng.integers(0, 40, 200), rng.integers(0, 3000, 200))
+    for stretch in (1, 1e6, 1e20):
+        B[0] *= stretch
+        scores = np.round(A @ B.T, 6)
+        scores[hidden] = -np.inf
+        got = sim._row_ranker(ids, B, 0.6, 20)(np.arange(40), A, hidden)
+        want = [(a, ids[b]) for a in range(40) for b in np.lexsort((ids, -scores[a]))[:20] if scores[a, b] > 0.6]
+        assert list(zip(got["a"], got["b"])) == want
