@@ -146,6 +146,18 @@ def test_scores_of_many_users_are_never_held_at_once(monkeypatch):
     assert tile(left, right).equals(whole) and max(cells) == 700 and sum(cells) == 4000
 
 
+@pytest.mark.parametrize("block_rows", [2048, 1])
+def test_neighbour_lists_hold_all_pairs_but_never_shuffle_them(spark, capsys, block_rows):
+    vecs = np.random.default_rng(8).normal(size=(300, 4))  # made-up vectors
+    v = _vecs(spark, [(i * 7, x.round(1).tolist()) for i, x in enumerate(vecs)] + [(5, [1.0, 2.0])])
+    lists = sim.neighbour_lists(v, 0.6, block_rows)
+    lists.explain()
+    shuffles = capsys.readouterr().out.count("Exchange hashpartitioning")
+    assert shuffles == (1 if block_rows > 1 else 2)  # vectors, then the lists of several blocks
+    got = {(r.mid, i, x.mid, x.score) for r in lists.collect() for i, x in enumerate(r.recs, 1)}
+    assert len(got) > 10_000 and got == set(map(tuple, sim.similar_pairs(v, 0.6).collect()))
+
+
 def test_rough_scores_lose_no_list_entry():
     rng = np.random.default_rng(9)  # made-up vectors with many equal scores, some of very different length
     A, B = rng.normal(size=(40, 6)).round(1), rng.normal(size=(3000, 6)).round(1)
