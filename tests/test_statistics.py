@@ -150,3 +150,16 @@ def test_published_tables_match_sql(spark, request, tables, tmp_path):
     tops = store.read("GenresTopMovies").select(F.col("genres").alias("genre"), F.posexplode("recs").alias("i", "rec"))
     assert_matches_sql(tops.select("genre", (F.col("i") + 1).alias("rank"), "rec.mid", "rec.score"), con,
                        sq.GENRE_TOP_MOVIES_SQL)
+
+
+@pytest.mark.parametrize("monthly", [True])
+def test_tasks_by_user_follow_the_number_of_ratings(spark, monkeypatch, capsys, monthly):
+    monkeypatch.setattr(st, "TASK_RATINGS", 3)
+    ratings = spark.createDataFrame([(u, m, 4.0, 0) for u in range(20) for m in range(3)],  # made-up ratings
+                                    "uid long, mid long, score double, timestamp long")
+    movies = spark.createDataFrame([(m, "Drama") for m in range(3)], "mid long, genres string")
+    result = st.genre_trends_by_month(movies, ratings) if monthly else st.user_activity(ratings)
+    result.explain()
+    assert "hashpartitioning(uid#" in (plan := capsys.readouterr().out) and ", 20), REPARTITION_BY_NUM" in plan
+    rows = result.collect()
+    assert [(r["count"], r.raters, r.avgScore) for r in rows] == [(60, 20, 4.0)] if monthly else len(rows) == 20
