@@ -152,7 +152,7 @@ def test_published_tables_match_sql(spark, request, tables, tmp_path):
                        sq.GENRE_TOP_MOVIES_SQL)
 
 
-@pytest.mark.parametrize("monthly", [True])
+@pytest.mark.parametrize("monthly", [False, True])
 def test_tasks_by_user_follow_the_number_of_ratings(spark, monkeypatch, capsys, monthly):
     monkeypatch.setattr(st, "TASK_RATINGS", 3)
     ratings = spark.createDataFrame([(u, m, 4.0, 0) for u in range(20) for m in range(3)],  # made-up ratings
@@ -162,4 +162,4 @@ def test_tasks_by_user_follow_the_number_of_ratings(spark, monkeypatch, capsys,
     result.explain()
     assert "hashpartitioning(uid#" in (plan := capsys.readouterr().out) and ", 20), REPARTITION_BY_NUM" in plan
     rows = result.collect()
-    assert [(r["count"], r.raters, r.avgScore) for r in rows] == [(60, 20, 4.0)] if monthly else len(rows) == 20
+    assert [(r["count"], r.raters, r.avgScore) for r in rows] == [(60, 20, 4.0)] if monthly else [(r.ratings, r.movies) for r in rows] == [(3, 3)] * 20
