@@ -58,12 +58,9 @@ def line_fault(line: str) -> str | None:
     return None
 
 
-@F.pandas_udf(T.StringType())
-def clean_lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def clean_lines(text: str | None) -> str:
     """The text without the lines that fail a rule; blank lines stay."""
-    for batch in texts:
-        yield pd.Series(["\n".join(line for line in (text or "").split("\n") if not line or not line_fault(line))
-                         for text in batch], dtype=object)
+    return "\n".join(line for line in (text or "").split("\n") if not line or not line_fault(line))
 
 
 def _repeated(words: np.ndarray) -> int:
@@ -81,11 +78,13 @@ def _repeated(words: np.ndarray) -> int:
     return int(np.count_nonzero(np.cumsum(edges)[:len(words)]))
 
 
-@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS]))
-def text_statistics(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Counts over a whole text; all 0 for null.  Words are runs of characters
-    other than white space; ``n_dup_lines`` are lines with a word that equal an
-    earlier line; ``n_repeat_words`` are words in repeated five-word windows."""
+@F.pandas_udf(T.StructType([*[T.StructField(name, T.LongType()) for name in STATISTICS],
+                            T.StructField("clean_text", T.StringType())]))
+def examine(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Counts over a whole text (all 0 for null) and the text without failed
+    lines.  Words are runs of characters other than white space; ``n_dup_lines``
+    are lines with a word that equal an earlier line; ``n_repeat_words`` are
+    words in repeated five-word windows."""
     symbol = np.zeros(256, bool)
     symbol[list(_SYMBOLS)] = True
     for batch in texts:
@@ -101,7 +100,7 @@ def text_statistics(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             if text and "\n" in text:
                 lines = [line for line in text.split("\n") if line.strip(_WHITE)]
                 table[i, 3] = len(lines) - len(set(lines))
-        yield pd.DataFrame(table, columns=STATISTICS)
+        yield pd.DataFrame(table, columns=STATISTICS).assign(clean_text=[clean_lines(text) for text in batch])
 
 
 def base_failed(stats: str) -> Column:
@@ -119,7 +118,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     ``MAX_LOST`` of its characters with the lines that fail.
     """
     limit_batches(docs.sparkSession)
-    judged = docs.withColumns({"stats": text_statistics("text"), "clean_text": clean_lines("text")})
+    # Spark would run a deterministic function again for each filter on its result, in a worker of its own.
+    judged = (docs.withColumn("stats", examine.asNondeterministic()("text"))
+              .withColumns({"clean_text": F.col("stats.clean_text"), "stats": F.col("stats").dropFields("clean_text")}))
     whole = F.char_length("text")
     return (judged.withColumn("base_failed", base_failed("stats"))
             .withColumn("kept", ~F.col("base_failed") & (F.char_length("clean_text") >= (1 - MAX_LOST) * whole)))
