@@ -169,3 +169,16 @@ def test_rough_scores_lose_no_list_entry():
         got = sim._row_ranker(ids, B, 0.6, 20)(np.arange(40), A, hidden)
         want = [(a, ids[b]) for a in range(40) for b in np.lexsort((ids, -scores[a]))[:20] if scores[a, b] > 0.6]
         assert list(zip(got["a"], got["b"])) == want
+
+
+@pytest.mark.parametrize("block_rows", [2048, 1])
+def test_indexed_pairs_are_found_once_without_a_shuffle_of_pairs(spark, capsys, block_rows):
+    made = np.random.default_rng(10).normal(size=(400, 5))  # made-up vectors
+    v = _vecs(spark, [(i, x.tolist()) for i, x in enumerate(made)])
+    found = neighbour_index.approx_similar_pairs(v, 0.5, recall=0.9, block_rows=block_rows)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1  # the vectors, once for each block
+    pairs, exact = ({(r.mid, r.other_mid): r.score for r in df.collect()} for df in (found, sim.similar_pairs(v, 0.5)))
+    assert len(pairs) == found.count() and pairs.items() <= exact.items() and 0.85 * len(exact) < len(pairs) < len(exact)
+    twice = neighbour_index.approx_similar_pairs(v.unionByName(v), 0.5, recall=0.9, block_rows=block_rows)
+    assert twice.count() == twice.select("mid", "other_mid").distinct().count() > 0.85 * len(exact)
