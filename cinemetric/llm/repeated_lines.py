@@ -47,12 +47,17 @@ def probe_keys(edits: int = MAX_EDITS) -> Column:
     that is up to ``edits`` characters shorter.
 
     Before segment i there can be at most i edits and after it at most
-    ``edits`` - i, or else an earlier or later segment matches, too.
+    ``edits`` - i, or else an earlier or later segment matches, too.  With up to
+    three edits, one of two equally long lines has the other one's moved segments
+    further on, so no line looks for them further back.
     """
+    def is_needed(less: int, shift: int) -> bool:
+        return less > 0 or shift >= 0 or edits > 3
+
     n = F.col("n_chars")
     return F.array(*[_key(start + shift, size, n - less, i)
                      for less in range(edits + 1) for i, (start, size) in enumerate(_segments(n - less, edits))
-                     for shift in range(-i, i + 1) if abs(shift - less) <= edits - i])
+                     for shift in range(-i, i + 1) if abs(shift - less) <= edits - i and is_needed(less, shift)])
 
 
 def letter_counts() -> Column:
